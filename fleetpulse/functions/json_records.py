@@ -43,64 +43,99 @@ def _to_long(text: Column) -> Column:
     return F.coalesce(exact, via_decimal)
 
 
-def decode_fields(text: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
-    """A struct ``status`` plus one column per field, decoded from ``text``.
-
-    ``fields`` lists (wire key, column name, kind) with kind ``text`` or
-    ``long``.
-    """
+def _parse(text: Column, fields: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
     schema = ", ".join(f"`{key}` variant" for key, _, _ in fields) + f", `{_CORRUPT}` string"
     parsed = F.from_json(text, schema, {
         "columnNameOfCorruptRecord": _CORRUPT,
         "allowSingleQuotes": "false",
         "mode": "PERMISSIVE",
     })
-    keys = F.json_object_keys(text)
+    return parsed, F.json_object_keys(text)
+
+
+def _malformed(text: Column, parsed: Column, keys: Column) -> Column:
+    return (text.isNull() | parsed.isNull() | parsed[_CORRUPT].isNotNull()
+            | keys.isNull() | ~F.ltrim(text).startswith("{"))
+
+
+def _unknown(keys: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
     wire_keys = F.array(*[F.lit(k) for k, _, _ in fields])
+    return F.size(F.array_except(keys, wire_keys)) > 0
+
+
+def _field_bad(kind: str, json_type: Column, number: Column | None) -> Column:
+    bad = _is_container(json_type)
+    if kind == "long":
+        bad = bad | (json_type == "BOOLEAN") | ((json_type == "STRING") & number.isNull())
+    elif kind != "text":
+        raise ValueError(f"unknown field kind {kind!r}")
+    return F.coalesce(bad, F.lit(False))
 
-    malformed = (text.isNull() | parsed.isNull() | parsed[_CORRUPT].isNotNull()
-                 | keys.isNull() | ~F.ltrim(text).startswith("{"))
-    unknown = F.exists(keys, lambda k: ~F.array_contains(wire_keys, k))
-
-    bad_parts = []
-    values = {}
-    for key, name, kind in fields:
-        v = parsed[key]
-        t = _json_type(v)
-        as_text = v.cast("string")
-        if kind == "text":
-            bad_parts.append(F.coalesce(_is_container(t), F.lit(False)))
-            values[name] = as_text
-        elif kind == "long":
-            number = _to_long(as_text)
-            bad = (_is_container(t) | (t == "BOOLEAN")
-                   | ((t == "STRING") & number.isNull()))
-            bad_parts.append(F.coalesce(bad, F.lit(False)))
-            values[name] = number
-        else:
-            raise ValueError(f"unknown field kind {kind!r}")
-    bad_type = bad_parts[0]
-    for b in bad_parts[1:]:
-        bad_type = bad_type | b
-
-    status = (F.when(malformed, F.lit(S.MALFORMED))
-              .when(unknown, F.lit(S.UNKNOWN_FIELD))
-              .when(bad_type, F.lit(S.BAD_TYPE))
-              .otherwise(F.lit(S.OK)))
-    ok = status == S.OK
-    cols = [status.alias("status")]
-    for _, name, _ in fields:
-        cols.append(F.when(ok, values[name]).alias(name))
-    return F.struct(*cols)
+
+def _status(malformed: Column, unknown: Column, bad_type: Column) -> Column:
+    return (F.when(malformed, F.lit(S.MALFORMED))
+            .when(unknown, F.lit(S.UNKNOWN_FIELD))
+            .when(bad_type, F.lit(S.BAD_TYPE))
+            .otherwise(F.lit(S.OK)))
+
+
+def _any(cols: Sequence[Column]) -> Column:
+    out = cols[0]
+    for c in cols[1:]:
+        out = out | c
+    return out
+
+
+def decode_fields(text: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
+    """A struct of ``status`` plus one column per field, decoded from ``text``.
+
+    ``fields`` lists (wire key, column name, kind) with kind ``text`` or
+    ``long``.  As one expression the parse may run once per use; over a
+    table prefer :func:`decode_records`, which runs it once per record.
+    """
+    parsed, keys = _parse(text, fields)
+    texts = {name: parsed[key].cast("string") for key, name, _ in fields}
+    numbers = {name: _to_long(texts[name]) for _, name, kind in fields if kind == "long"}
+    bad = _any([_field_bad(kind, _json_type(parsed[key]), numbers.get(name))
+                for key, name, kind in fields])
+    status = _status(_malformed(text, parsed, keys), _unknown(keys, fields), bad)
+    values = {name: numbers.get(name, texts[name]) for _, name, _ in fields}
+    return F.struct(status.alias("status"),
+                    *[F.when(status == S.OK, values[name]).alias(name) for _, name, _ in fields])
 
 
 def decode_records(df: DataFrame, fields: Sequence[tuple[str, str, str]],
-                   value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+                   value_col: str = "value", keep: Sequence[str] = (),
+                   keep_text: bool = False) -> DataFrame:
     """Decode the UTF-8 JSON in ``value_col`` of each record.
 
-    Returns ``keep`` columns, ``status`` and one column per field.  The work is
-    a projection, so it runs inside the scan's stage with no shuffle.
+    Returns ``keep`` columns, ``status``, one column per field and, with
+    ``keep_text``, ``value_text`` for the records that did not decode.  The
+    parse, the field types and the status are separate projections, which
+    the optimizer keeps apart because later steps read them several times:
+    each record is parsed and judged once.  It is all projection, inside the
+    scan's stage, with no shuffle.
     """
-    text = F.col(value_col).cast("string")
-    decoded = decode_fields(text, fields).alias("_d")
-    return df.select(*keep, decoded).select(*keep, "_d.*")
+    keep = list(keep)
+    parsed, keys = _parse(F.col("_text"), fields)
+    a = df.select(*keep, F.col(value_col).cast("string").alias("_text")).select(
+        *keep, "_text", parsed.alias("_p"), keys.alias("_k"))
+    p, k = F.col("_p"), F.col("_k")
+    b = a.select(*keep, "_text",
+                 _malformed(F.col("_text"), p, k).alias("_malformed"),
+                 _unknown(k, fields).alias("_unknown"),
+                 *[_json_type(p[key]).alias(f"_t_{name}") for key, name, _ in fields],
+                 *[p[key].cast("string").alias(f"_s_{name}") for key, name, _ in fields])
+    c = b.select(*keep, "_text", "_malformed", "_unknown",
+                 *[f"_t_{name}" for _, name, _ in fields],
+                 *[(_to_long(F.col(f"_s_{name}")) if kind == "long" else F.col(f"_s_{name}")).alias(f"_v_{name}")
+                   for _, name, kind in fields])
+    bad = _any([_field_bad(kind, F.col(f"_t_{name}"), F.col(f"_v_{name}") if kind == "long" else None)
+                for _, name, kind in fields])
+    d = c.select(*keep, "_text", *[f"_v_{name}" for _, name, _ in fields],
+                 _status(F.col("_malformed"), F.col("_unknown"), bad).alias("status"))
+    ok = F.col("status") == S.OK
+    out = [*keep, "status", *[F.when(ok, F.col(f"_v_{name}")).alias(name) for _, name, _ in fields]]
+    if keep_text:
+        out.append(F.when(~ok, F.col("_text")).alias("value_text"))
+    return d.select(*out)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
-from fleetpulse.functions.json_records import decode_fields
+from fleetpulse.functions.json_records import decode_records
 
 POSITION_COLS = ["topic", "partition", "offset"]
 
@@ -22,14 +22,10 @@ def decode_topic(records: DataFrame, fields: Sequence[tuple[str, str, str]],
     ``value_text`` for records that did not decode (null for decoded ones,
     so the text of good records is not carried further).
     """
-    text = F.col("value").cast("string")
-    d = decode_fields(text, fields)
-    cols = [*POSITION_COLS, F.col("timestamp").alias("arrival_ts"), *keep, d.alias("_d")]
-    if keep_text:
-        cols.append(F.when(d["status"] != S.OK, text).alias("value_text"))
-    out = records.select(*cols)
-    flat = [*POSITION_COLS, "arrival_ts", *keep, "_d.*"] + (["value_text"] if keep_text else [])
-    return out.select(*flat)
+    renamed = records.withColumnRenamed("timestamp", "arrival_ts") if "timestamp" not in keep \
+        else records.withColumn("arrival_ts", F.col("timestamp"))
+    return decode_records(renamed, fields, keep=[*POSITION_COLS, "arrival_ts", *keep],
+                          keep_text=keep_text)
 
 
 def decode_readings(records: DataFrame, keep_text: bool = True) -> DataFrame:
