@@ -78,18 +78,11 @@ def latched_breaches(readings: DataFrame, limit: int = S.SPEED_LIMIT,
                      .otherwise(after_recovery)))
     out = alerts.drop("_o", "_breach", "_f", "_sent", "_g")
     if unique:
-        out = out.dropDuplicates(list(unique))
+        # Rows sharing ``unique`` are whole copies; see sources.topic.drop_copies.
+        out = out.distinct()
     return out.withColumn("message", alert_message(F.col(speed)))
 
 
-def _bucketed(readings: DataFrame, key: str, speed: str, seq: str, time_col: str,
-              bucket_ms: int, limit: int) -> DataFrame:
-    r = (usable_readings(readings, key, speed)
-         .withColumn("_bucket", ordered.time_bucket(F.col(time_col), bucket_ms)))
-    r = ordered.cluster_by(r, [key, "_bucket"], unique=[seq])
-    return r.withColumn("_breach", is_breach(limit, speed))
-
-
 def spell_starts(readings: DataFrame, limit: int = S.SPEED_LIMIT, key: str = "device_id",
                  speed: str = "speed_kmph", seq: str = "seq", time_col: str = "arrival_ts",
                  bucket_ms: int = HOUR_MS) -> DataFrame:
@@ -99,8 +92,10 @@ def spell_starts(readings: DataFrame, limit: int = S.SPEED_LIMIT, key: str = "de
     ``time_col`` must not decrease along ``seq``; it buckets each device's
     history so that no task sorts a whole device.
     """
-    r = _bucketed(readings, key, speed, seq, time_col, bucket_ms, limit)
-    r = ordered.previous_value(r, key, "_bucket", seq, "_breach", "_prev_breach")
+    r = (usable_readings(readings, key, speed)
+         .withColumn("_bucket", ordered.time_bucket(F.col(time_col), bucket_ms))
+         .withColumn("_breach", is_breach(limit, speed)))
+    r = ordered.previous_value(r, key, "_bucket", seq, "_breach", "_prev_breach", unique=[seq])
     return r.withColumn("_start", F.col("_breach") & ~F.coalesce(F.col("_prev_breach"), F.lit(False)))
 
 

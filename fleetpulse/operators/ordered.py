@@ -21,26 +21,33 @@ from pyspark.sql import functions as F
 
 
 def cluster_by(df: DataFrame, cols: Sequence[str], unique: Sequence[str] | None = None) -> DataFrame:
-    """Hash-partition rows by ``cols`` once, optionally dropping whole-row
+    """Hash-partition rows by ``cols`` once, optionally dropping the whole-row
     copies that share ``unique``.  Later windows and aggregates keyed by a
-    superset of ``cols`` reuse this partitioning, so the copies go away
-    without a shuffle of their own."""
+    superset of ``cols`` (a distinct is keyed by every column) reuse this
+    partitioning, so the copies go away without a shuffle of their own."""
     out = df.repartition(*cols)
     if unique:
-        out = out.dropDuplicates(list(cols) + [c for c in unique if c not in cols])
+        out = out.distinct()
     return out
 
 
 def previous_value(df: DataFrame, key: str, bucket: str, order: str, value: str,
-                   out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the same key in ``order``
-    (null for a key's first row)."""
-    inner = Window.partitionBy(key, bucket).orderBy(order)
-    marked = (df.withColumn(out, F.lag(value).over(inner))
-              .withColumn("_first_in_bucket", F.row_number().over(inner) == 1))
+                   out: str, unique: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``df`` clustered by (key, bucket), copies sharing ``unique``
+    dropped, with ``out``: ``value`` of the previous row of the same key in
+    ``order`` (null for a key's first row).
+
+    ``value`` must be a function of ``order`` so that copies agree.  The
+    per-bucket summary is a partial aggregate of the unshuffled input: each
+    map task sends one row per (key, bucket) it holds.
+    """
     last = df.groupBy(key, bucket).agg(F.max_by(value, order).alias("_bucket_last"))
     carry = (last.withColumn("_carry", F.lag("_bucket_last").over(
         Window.partitionBy(key).orderBy(bucket))).drop("_bucket_last"))
+    inner = Window.partitionBy(key, bucket).orderBy(order)
+    marked = (cluster_by(df, [key, bucket], unique)
+              .withColumn(out, F.lag(value).over(inner))
+              .withColumn("_first_in_bucket", F.row_number().over(inner) == 1))
     return (marked.join(carry, [key, bucket], "left")
             .withColumn(out, F.when(F.col("_first_in_bucket"), F.col("_carry")).otherwise(F.col(out)))
             .drop("_first_in_bucket", "_carry"))
@@ -50,16 +57,20 @@ def running_max(df: DataFrame, key: str, bucket: str, order: str, value: str,
                 out: str) -> DataFrame:
     """Add ``out``: the largest non-null ``value`` over the key's rows up to and
     including this one in ``order``."""
-    inner = (Window.partitionBy(key, bucket).orderBy(order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = df.withColumn(out, F.max(value).over(inner))
-    per_bucket = df.groupBy(key, bucket).agg(F.max(value).alias("_bucket_max"))
-    carry = (per_bucket.withColumn("_carry", F.max("_bucket_max").over(
-        Window.partitionBy(key).orderBy(bucket)
-        .rowsBetween(Window.unboundedPreceding, -1))).drop("_bucket_max"))
+    inner = Window.partitionBy(key, bucket).orderBy(order)
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within = (df.withColumn(out, F.max(value).over(upto))
+              .withColumn("_first_in_bucket", F.row_number().over(inner) == 1)
+              .withColumn("_bucket_max", F.max(value).over(whole)))
+    carry = (within.where("_first_in_bucket").select(key, bucket, "_bucket_max")
+             .withColumn("_carry", F.max("_bucket_max").over(
+                 Window.partitionBy(key).orderBy(bucket)
+                 .rowsBetween(Window.unboundedPreceding, -1)))
+             .select(key, bucket, "_carry"))
     return (within.join(carry, [key, bucket], "left")
             .withColumn(out, F.greatest(F.col(out), F.col("_carry")))
-            .drop("_carry"))
+            .drop("_first_in_bucket", "_bucket_max", "_carry"))
 
 
 def time_bucket(ts: Column, bucket_ms: int) -> Column:

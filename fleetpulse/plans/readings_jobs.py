@@ -19,6 +19,7 @@ from fleetpulse.operators import cooldown, filters, latch, reports, sketches, wi
 from fleetpulse.plans.storage import materialize, read_if_exists, table
 from fleetpulse.session import run_dir
 from fleetpulse.sources.sinks import write_alert_sink
+from fleetpulse.sources.topic import drop_copies
 
 ALERT_COLS = ["seq", "device_id", "speed_kmph", "event_ms", "message"]
 
@@ -28,7 +29,8 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _once(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["seq"])
+    """One row per seq: rows sharing a seq are whole copies."""
+    return drop_copies(df)
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +186,7 @@ def alert_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str, key: str = "seq") -> None:
     """Insert the alerts whose ``key`` the table at ``path`` lacks (append only)."""
     current = read_if_exists(spark, path)
-    new = alerts.dropDuplicates([key])
+    new = drop_copies(alerts)
     if current is not None:
         new = new.join(current.select(key), key, "left_anti")
     new.write.mode("append").parquet(path)

@@ -51,7 +51,7 @@ def alert_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_readings(speed_records(spark, data_dir)).dropDuplicates(decode.POSITION_COLS)
+    return topic.drop_copies(decode.decode_readings(speed_records(spark, data_dir)))
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,13 @@ def rejected_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     a quarantine folder."""
     run = run_dir(spark, "rejected_payloads", out_dir)
     rej = decode.rejected(decode.decode_readings(speed_records(spark, data_dir)))
-    return materialize(rej.dropDuplicates(decode.POSITION_COLS), f"{run}/quarantine")
+    return materialize(topic.drop_copies(rej), f"{run}/quarantine")
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable raw speed records per hour of arrival and reason."""
     rej = decode.rejected(decode.decode_readings(speed_records(spark, data_dir)))
-    return reports.reject_summary(rej.dropDuplicates(decode.POSITION_COLS))
+    return reports.reject_summary(topic.drop_copies(rej))
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,7 @@ def average_alerts(decoded: DataFrame, scope: str = "fleet", limit: float = S.SP
     """Average alerts from decoded records: fresh, moving readings averaged in
     sliding arrival-time windows (for the fleet or per device), windows over
     the limit, then the per-device cooldown."""
-    ready = filters.window_readings(decode.decoded_readings(decoded)).dropDuplicates(
-        decode.POSITION_COLS)
+    ready = topic.drop_copies(filters.window_readings(decode.decoded_readings(decoded)))
     stats = windows.window_stats(ready, scope, size, slide, order=RECORD_ORDER)
     cand = windows.windows_over_limit(stats, limit)
     cooled = cooldown.apply_cooldown(cand, cooldown_ms)
@@ -133,8 +132,7 @@ def _decode_once(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Decode the raw topic once into the run folder and quarantine the
     records that did not decode."""
     decoded = materialize(decode.decode_readings(speed_records(spark, data_dir)), f"{run}/decoded")
-    sinks.write_quarantine(decode.rejected(decoded).dropDuplicates(decode.POSITION_COLS),
-                           f"{run}/quarantine")
+    sinks.write_quarantine(topic.drop_copies(decode.rejected(decoded)), f"{run}/quarantine")
     return decoded
 
 
@@ -200,7 +198,7 @@ def alert_backfill_by_day(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def _readings_once(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = decode.decoded_readings(decode.decode_readings(speed_records(spark, data_dir), keep_text=False))
-    return filters.usable_readings(ok).dropDuplicates(decode.POSITION_COLS)
+    return topic.drop_copies(filters.usable_readings(ok))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,19 @@ def dedup_log_positions(records: DataFrame, watermark: str | None = None) -> Dat
     if records.isStreaming:
         return (records.withWatermark("timestamp", watermark or "10 minutes")
                 .dropDuplicates(S.LOG_POSITION + ["timestamp"]))
-    return records.dropDuplicates(S.LOG_POSITION)
+    return drop_copies(records)
+
+
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Drop whole-row copies.
+
+    The stored tables promise that rows sharing a key (a log position, a
+    seq) are identical, so removing exact copies keeps one row per key.  A
+    distinct over the whole row runs as a hash aggregate; de-duplicating by
+    key alone would carry the other columns through ``first()``, which for
+    text forces a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -80,4 +92,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """One row per ``seq`` of a readings table; rows sharing a seq are copies."""
-    return readings.dropDuplicates(["seq"])
+    return drop_copies(readings)
