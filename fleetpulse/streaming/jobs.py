@@ -139,6 +139,19 @@ def _prime(spark: SparkSession, run: str) -> None:
     write_heartbeat(spark, f"{run}/heartbeat", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
 
 
+def topic_source_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+    """The stored raw speed topic read as a stream with a fixed schema, each
+    log position once, written to a file sink; rerunning resumes from the
+    checkpoint and adds only records it has not read."""
+    run = run_dir(spark, "topic_source_stream", out_dir)
+    data = (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
+            .option("pathGlobFilter", "speed_payloads.parquet").load(data_dir))
+    records = topic.topic_records(topic.dedup_log_positions(data, watermark))
+    _run(spark, {"records": records}, run)
+    return spark.read.parquet(f"{run}/records")
+
+
 def instant_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          limit: int = S.SPEED_LIMIT) -> DataFrame:
     """Instant alerts as a stream over the stored raw topic, run until every
@@ -178,3 +191,46 @@ def device_average_alert_stream(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Per-device average alerts as a stream over the stored raw topic."""
     return _average_stream(spark, data_dir, "device", "device_average_alert_stream", out_dir)
+
+
+def run_until_idle(query: StreamingQuery, idle_seconds: float, timeout_seconds: float = 600.0) -> None:
+    """Let a processing-time query read what is available, run idle for
+    ``idle_seconds`` (so that its timers fire), then stop it.
+
+    ``processAllAvailable`` does not suit a query with pending timers: every
+    trigger runs a batch for them, so the query is never idle.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout_seconds
+    while time.monotonic() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+        if done and not query.status.get("isDataAvailable", False):
+            break
+        time.sleep(0.5)
+    time.sleep(idle_seconds)
+    query.stop()
+
+
+def wall_clock_average_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              idle_seconds: float = 20.0) -> DataFrame:
+    """Fleet average alerts on the processing clock over the stored raw topic.
+
+    The stored records arrive as one burst, so they land in the windows open
+    at that moment; the query then runs idle until the timers have fired
+    every window, and stops.  Freshness is judged by the clock too, so
+    records stored long ago are all stale and raise no alert.
+    """
+    from fleetpulse.streaming.wall_clock import wall_clock_alert_plan
+
+    run = run_dir(spark, "wall_clock_average_alerts", out_dir)
+    _prime(spark, run)
+    src = _source(spark, data_dir, run)
+    q = start_to_files(wall_clock_alert_plan(src), f"{run}/alerts", f"{run}/_checkpoints/alerts",
+                       available_now=False, processing_time="1 second")
+    run_until_idle(q, idle_seconds)
+    return spark.read.schema(
+        "window_start timestamp, window_end timestamp, device_id string, mean_kmph double, "
+        "latest_event_ms bigint, payload string").parquet(f"{run}/alerts")

@@ -58,3 +58,13 @@ def test_heartbeat_rows_are_never_quarantined(spark, scratch):
     q.awaitTermination()
     assert spark.read.schema("topic string").parquet(f"{scratch}/q").count() == 0
     assert S.TOPIC_RECORD.names == spark.read.parquet(folder).columns
+
+
+def test_topic_source_stream_equals_table_and_resumes(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = jobs.topic_source_stream(spark, data_dir, out_dir=scratch)
+    again = jobs.topic_source_stream(spark, data_dir, out_dir=scratch)
+    exp = topic_jobs.topic_source(spark, data_dir)
+    cols = exp.columns
+    assert _rows(got, cols) == _rows(exp, cols)
+    assert again.count() == got.count()
