@@ -20,7 +20,7 @@ CASES = {
 
 
 def _rows(event_order="ascending"):
-    """Interleave the devices: one reading of each device per round."""
+    """Interleave the devices: one reading of each device in turn."""
     rows, seq = [], 0
     longest = max(len(s) for s, _, _ in CASES.values())
     for i in range(longest):
