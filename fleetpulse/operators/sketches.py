@@ -58,9 +58,10 @@ def active_devices_by_hour(readings: DataFrame, key: str = "device_id",
 def heavy_hitters(readings: DataFrame, share: float = 0.01, key: str = "device_id") -> DataFrame:
     """Devices sending more than ``share`` of all readings, with their counts.
 
-    Counts are a partial aggregation per device; the total is a scalar
-    subquery, so no row is paired with another.
+    Counts are a partial aggregation per device; the total is their sum, a
+    scalar subquery over the same counts (whose exchange Spark reuses), so
+    the input is read once and no row is paired with another.
     """
-    total = readings.select(F.count(F.lit(1))).scalar()
     counts = readings.groupBy(key).agg(F.count(F.lit(1)).alias("readings_est"))
+    total = counts.select(F.sum("readings_est")).scalar()
     return counts.where(F.col("readings_est") > F.lit(share) * total)

@@ -11,6 +11,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse input over the session's cores before CPU-heavy work.
+
+    A dump stored as a few large row groups scans as a few tasks, so per-row
+    parsing would use only that many cores.  Such an input is dealt out
+    round-robin first.  An input that already has at least as many splits as
+    the session has cores (any large table) is left as it is, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
-from fleetpulse.plans.storage import materialize, table
+from fleetpulse.plans.storage import materialize, spread, table
 from fleetpulse.session import run_dir
 from fleetpulse.sources import sinks, topic
 
@@ -29,7 +29,8 @@ AVERAGE_COLS = ["window_start", "window_end", "device_id", "mean_kmph", "latest_
 
 
 def speed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "speed_payloads")
+    """The raw speed topic, spread over the cores for decoding."""
+    return spread(table(spark, data_dir, "speed_payloads"))
 
 
 # -- decoding ---------------------------------------------------------------
