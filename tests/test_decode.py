@@ -66,3 +66,71 @@ def test_alert_decode_rules(spark, payload, status, device, message):
     df = spark.createDataFrame([(payload,)], "text string")
     row = df.select(decode_fields(F.col("text"), S.ALERT_FIELDS).alias("d")).select("d.*").first()
     assert (row.status, row.device_id, row.message) == (status, device, message)
+
+
+def _python_decode(value: bytes | None):
+    """Row-at-a-time statement of the decode rules, for checking."""
+    import json
+    import math
+    from decimal import Decimal, InvalidOperation
+
+    if value is None:
+        return ("malformed", None, None, None)
+    text = value.decode("utf-8", errors="replace")
+    stripped = text.lstrip()
+    if not stripped.startswith("{"):
+        return ("malformed", None, None, None)
+    try:
+        obj, _ = json.JSONDecoder(parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c))
+                                  ).raw_decode(stripped)
+    except ValueError:
+        return ("malformed", None, None, None)
+    if not isinstance(obj, dict):
+        return ("malformed", None, None, None)
+    if set(obj) - {"deviceId", "speedInKmph", "timestamp"}:
+        return ("unknown_field", None, None, None)
+
+    def number(v):
+        if v is None:
+            return True, None
+        if isinstance(v, bool) or isinstance(v, (dict, list)):
+            return False, None
+        if isinstance(v, int):
+            return True, v
+        if isinstance(v, float):
+            return (not math.isnan(v) and not math.isinf(v)), (int(v) if math.isfinite(v) else None)
+        try:
+            return True, int(Decimal(v.strip()))
+        except (InvalidOperation, ValueError):
+            return False, None
+
+    dev = obj.get("deviceId")
+    if isinstance(dev, (dict, list)):
+        return ("bad_type", None, None, None)
+    ok_s, speed = number(obj.get("speedInKmph"))
+    ok_t, ts = number(obj.get("timestamp"))
+    if not (ok_s and ok_t):
+        return ("bad_type", None, None, None)
+    if isinstance(dev, bool):
+        dev = "true" if dev else "false"
+    elif dev is not None and not isinstance(dev, str):
+        dev = json.dumps(dev)
+    return ("ok", dev, speed, ts)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python_rules(spark, data_root, folder):
+    import os
+
+    from fleetpulse.operators.decode import decode_readings
+
+    path = os.path.join(data_root, folder, "speed_payloads.parquet")
+    raw = spark.read.parquet(path)
+    got = {(r.partition, r.offset): (r.status, r.device_id, r.speed_kmph, r.event_ms)
+           for r in decode_readings(raw, keep_text=False).collect()}
+    mismatches = []
+    for r in raw.select("partition", "offset", "value").collect():
+        exp = _python_decode(None if r.value is None else bytes(r.value))
+        if got[(r.partition, r.offset)] != exp:
+            mismatches.append((bytes(r.value or b"")[:120], got[(r.partition, r.offset)], exp))
+    assert not mismatches, mismatches[:5]
