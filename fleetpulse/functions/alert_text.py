@@ -26,8 +26,8 @@ def alert_payload(device_id: Column, message: Column) -> Column:
 
 
 def message_speed(message: Column) -> Column:
-    """The speed an alert message reports, as DOUBLE; null if the message does
-    not have the alert form."""
-    pattern = r"^OVERSPEEDING at (.*)kmph! You've breached the Speed Limit! Please slow down\.$"
+    """The speed an alert message reports: the number between the message's
+    opening words and ``kmph!``, as DOUBLE; null for any other message."""
+    pattern = r"^OVERSPEEDING at (.*?)kmph!"
     raw = F.regexp_extract(message, pattern, 1)
     return F.when(message.rlike(pattern), raw.try_cast("double"))
