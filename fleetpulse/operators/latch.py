@@ -134,17 +134,19 @@ def spells(readings: DataFrame, limit: int = S.SPEED_LIMIT, key: str = "device_i
 
 def device_alert_state(readings: DataFrame, limit: int = S.SPEED_LIMIT,
                        key: str = "device_id", speed: str = "speed_kmph",
-                       seq: str = "seq", event_col: str = "event_ms") -> DataFrame:
+                       seq: str = "seq", event_col: str = "event_ms",
+                       order: Sequence[str] | None = None) -> DataFrame:
     """The latch state per device that ever breached: first breach time and
     speed (a one-item list), and ``alert_sent``, true while the device has not
-    slowed below the limit since that breach."""
-    r = _prepare(readings, key, speed, [seq], limit)
+    slowed below the limit since that breach.  ``order`` (default ``seq``)
+    gives arrival order."""
+    r = _prepare(readings, key, speed, list(order or [seq]), limit)
     firsts = r.where("_breach").groupBy(key).agg(
-        F.min(seq).alias("_f"),
-        F.min_by(event_col, seq).alias("first_breach_ms"),
-        F.min_by(speed, seq).alias("_first_speed"))
+        F.min("_o").alias("_f"),
+        F.min_by(event_col, "_o").alias("first_breach_ms"),
+        F.min_by(speed, "_o").alias("_first_speed"))
     recovered = (r.where(~F.col("_breach")).join(firsts.select(key, "_f"), key)
-                 .where(F.col(seq) > F.col("_f")).select(key).distinct()
+                 .where(F.col("_o") > F.col("_f")).select(key).distinct()
                  .withColumn("_recovered", F.lit(True)))
     return (firsts.join(recovered, key, "left").select(
         key, "first_breach_ms",

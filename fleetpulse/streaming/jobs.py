@@ -99,6 +99,14 @@ def average_alert_stream_plan(records: DataFrame, scope: str = "fleet",
         F.col("device_id"), alert_message(F.col("mean_kmph"))))
 
 
+def latch_state_of_stream(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The latch state an instant alert stream keeps, read from its
+    checkpoint: one row per device that ever breached."""
+    state = spark.read.format("statestore").option("stateVarName", "latch").load(checkpoint)
+    return state.select("key.device_id", "value.first_breach_ms", "value.speed_values",
+                        "value.alert_sent")
+
+
 def start_to_files(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ``df`` into a Parquet file sink with its own checkpoint."""

@@ -68,3 +68,19 @@ def test_topic_source_stream_equals_table_and_resumes(spark, data_root, scratch)
     cols = exp.columns
     assert _rows(got, cols) == _rows(exp, cols)
     assert again.count() == got.count()
+
+
+def test_stream_latch_state_equals_table_state(spark, data_root, scratch):
+    from fleetpulse.operators import decode, latch
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    src = (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
+           .option("pathGlobFilter", "speed_payloads.parquet").load(data_dir))
+    q = jobs.start_to_files(jobs.instant_alert_stream_plan(src), f"{scratch}/a", f"{scratch}/ck")
+    q.awaitTermination()
+    got = jobs.latch_state_of_stream(spark, f"{scratch}/ck")
+    decoded = decode.decoded_readings(decode.decode_readings(
+        spark.read.parquet(os.path.join(data_dir, "speed_payloads.parquet"))))
+    exp = latch.device_alert_state(decoded, order=jobs.RECORD_ORDER)
+    cols = ["device_id", "first_breach_ms", "speed_values", "alert_sent"]
+    assert _rows(got, cols) == _rows(exp, cols)
