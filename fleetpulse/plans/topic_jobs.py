@@ -211,3 +211,31 @@ def frequent_reporters(spark: SparkSession, data_dir: str, share: float = 0.01)
     """Devices sending more than ``share`` of all readings, such as shared
     default ids."""
     return sketches.heavy_hitters(_readings_once(spark, data_dir), share)
+
+
+# -- data quality -------------------------------------------------------------
+
+def producer_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings a producer sent more than once: the same value bytes landed
+    under several log positions (retries), per hour of first arrival and
+    device.
+
+    The alert jobs count such retries as separate readings, so this report
+    shows how much they inflate the input.  Values are grouped as bytes with
+    partial aggregation; only one copy of each retried value is decoded, to
+    name its device.
+    """
+    records = topic.drop_copies(table(spark, data_dir, "speed_payloads")).where(F.col("value").isNotNull())
+    values = records.groupBy("topic", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("timestamp").alias("first_arrival"),
+        F.max("timestamp").alias("last_arrival"))
+    retried = values.where(F.col("copies") > 1)
+    named = decode.decode_topic(
+        retried.select("topic", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+                       F.col("first_arrival").alias("timestamp"), "value", "copies", "last_arrival"),
+        S.READING_FIELDS, keep_text=False, keep=["copies", "last_arrival"])
+    return (named.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "device_id")
+            .agg(F.count(F.lit(1)).alias("retried_values"),
+                 F.sum(F.col("copies") - 1).alias("extra_copies"),
+                 F.max(F.unix_millis("last_arrival") - F.unix_millis("arrival_ts")).alias("max_gap_ms")))

@@ -62,7 +62,16 @@ def instant_alert_stream_plan(records: DataFrame, limit: int = S.SPEED_LIMIT,
                               saved_state: DataFrame | None = None) -> DataFrame:
     """Instant alerts of a topic stream: the latch runs per device in
     ``transformWithStateInPandas`` and keeps its state in the state store."""
-    ok = filters.usable_readings(decode.decoded_readings(decoded_stream(_real(records), watermark)))
+    return instant_alerts_of_decoded(decoded_stream(_real(records), watermark), limit, mode,
+                                     saved_state)
+
+
+def instant_alerts_of_decoded(decoded: DataFrame, limit: int = S.SPEED_LIMIT,
+                              mode: str = "repeat_after_recovery",
+                              saved_state: DataFrame | None = None) -> DataFrame:
+    """Instant alerts of a stream of decoded, de-duplicated records."""
+    decoded = decoded.where(F.col("topic") != HEARTBEAT_TOPIC)
+    ok = filters.usable_readings(decode.decoded_readings(decoded))
     out_schema = T.StructType([ok.schema[c] for c in INSTANT_OUT])
     initial = None
     if saved_state is not None:
@@ -83,7 +92,18 @@ def average_alert_stream_plan(records: DataFrame, scope: str = "fleet",
                               saved_state: DataFrame | None = None) -> DataFrame:
     """Average alerts of a topic stream: sliding windows by broker time closed
     by the watermark, then the per-device cooldown in a state processor."""
-    d = decoded_stream(records, watermark)
+    return average_alerts_of_decoded(decoded_stream(records, watermark), scope, limit,
+                                     cooldown_ms, size, slide, max_age_ms, min_speed,
+                                     saved_state)
+
+
+def average_alerts_of_decoded(d: DataFrame, scope: str = "fleet", limit: float = S.SPEED_LIMIT,
+                              cooldown_ms: int | None = S.COOLDOWN_MS, size: str = S.WINDOW_SIZE,
+                              slide: str = S.WINDOW_SLIDE, max_age_ms: int = S.MAX_AGE_MS,
+                              min_speed: int = S.MIN_SPEED,
+                              saved_state: DataFrame | None = None) -> DataFrame:
+    """Average alerts of a stream of decoded, de-duplicated records that
+    carries a watermark on ``arrival_ts``."""
     ready = ((F.col("status") == S.OK) & F.col("device_id").isNotNull()
              & filters.is_fresh(max_age_ms) & filters.is_moving(min_speed))
     stats = windows.window_stats(d, scope, size, slide, order=RECORD_ORDER,
@@ -242,3 +262,45 @@ def wall_clock_average_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, device_id string, mean_kmph double, "
         "latest_event_ms bigint, payload string").parquet(f"{run}/alerts")
+
+
+DECODED_SCHEMA = ("topic string, partition int, offset bigint, arrival_ts timestamp, status string, "
+                  "device_id string, speed_kmph bigint, event_ms bigint, value_text string")
+
+
+def dual_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+    """Instant and fleet average alerts as streams from one read and decode.
+
+    A first query reads the raw topic once, drops landed copies and decodes
+    every record into a narrow ``decoded`` folder (exactly once, through the
+    file sink).  The quarantine, the instant latch and the average windows
+    are three queries reading that folder, each writing its own sink with its
+    own checkpoint, so every stage restarts where it stopped.
+    """
+    run = run_dir(spark, "dual_alert_stream", out_dir)
+    _prime(spark, run)
+    src = _source(spark, data_dir, run)
+
+    def stage_one() -> None:
+        _run(spark, {"decoded": decoded_stream(src, watermark)}, run)
+
+    def stage_two(names: tuple[str, ...]) -> None:
+        decoded = (spark.readStream.schema(DECODED_SCHEMA).format("parquet")
+                   .load(f"{run}/decoded").withWatermark("arrival_ts", watermark))
+        plans = {"quarantine": decode.rejected(decoded.where(F.col("topic") != HEARTBEAT_TOPIC)),
+                 "instant_sink": instant_alerts_of_decoded(decoded).select("payload", "device_id"),
+                 "average_sink": average_alerts_of_decoded(decoded, "fleet").select("payload", "device_id")}
+        _run(spark, {n: plans[n] for n in names}, run)
+
+    stage_one()
+    stage_two(("quarantine", "instant_sink", "average_sink"))
+    last = spark.read.parquet(f"{data_dir}/speed_payloads.parquet").agg(F.max("timestamp")).first()[0]
+    if last is not None:
+        write_heartbeat(spark, f"{run}/heartbeat", last + dt.timedelta(days=1))
+        stage_one()
+        stage_two(("average_sink",))
+    instant = spark.read.parquet(f"{run}/instant_sink")
+    average = spark.read.parquet(f"{run}/average_sink")
+    return (instant.select(F.lit("instant").alias("kind"), "device_id", "payload")
+            .unionByName(average.select(F.lit("average").alias("kind"), "device_id", "payload")))

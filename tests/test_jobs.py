@@ -117,3 +117,32 @@ def test_average_resume_and_state(spark, sf001, scratch):
     last = emitted.groupBy("device_id").agg(F.max_by("latest_event_ms", "window_start").alias("l")).collect()
     for r in last:
         assert state[r.device_id] == r.l
+
+
+def test_producer_retry_report_matches_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from tests.test_decode import _python_decode
+
+    data_dir = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(os.path.join(data_dir, "speed_payloads.parquet")).collect()
+    positions = {}
+    for r in rows:
+        if r.value is not None:
+            positions[(r.topic, r.partition, r.offset)] = (r.topic, bytes(r.value), r.timestamp)
+    by_value = defaultdict(list)
+    for topic_name, value, ts in positions.values():
+        by_value[(topic_name, value)].append(ts)
+    exp = defaultdict(lambda: [0, 0, 0])
+    for (_, value), stamps in by_value.items():
+        if len(stamps) < 2:
+            continue
+        status, dev, _, _ = _python_decode(value)
+        hour = min(stamps).replace(minute=0, second=0, microsecond=0)
+        e = exp[(hour, dev if status == "ok" else None)]
+        e[0] += 1
+        e[1] += len(stamps) - 1
+        e[2] = max(e[2], (max(stamps) - min(stamps)) // dt.timedelta(milliseconds=1))
+    got = {(r.hour, r.device_id): [r.retried_values, r.extra_copies, r.max_gap_ms]
+           for r in topic_jobs.producer_retry_report(spark, data_dir).collect()}
+    assert got == dict(exp)

@@ -84,3 +84,13 @@ def test_stream_latch_state_equals_table_state(spark, data_root, scratch):
     exp = latch.device_alert_state(decoded, order=jobs.RECORD_ORDER)
     cols = ["device_id", "first_breach_ms", "speed_values", "alert_sent"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_dual_stream_equals_dual_job(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = jobs.dual_alert_stream(spark, data_dir, out_dir=os.path.join(scratch, "s"))
+    exp = topic_jobs.dual_alert_job(spark, data_dir, out_dir=os.path.join(scratch, "t"))
+    cols = ["kind", "device_id", "payload"]
+    assert _rows(got, cols) == _rows(exp, cols)
+    q = spark.read.parquet(os.path.join(scratch, "s", "quarantine"))
+    assert q.count() == spark.read.parquet(os.path.join(scratch, "t", "quarantine")).count()
