@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 #: Quantile sketch accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
-#: HLL sketch size (log2 of buckets): about 1.6% standard error, and exact
+#: HLL sketch size (log2 of buckets): about 0.8% standard error, and exact
 #: coupon counting while a group holds few distinct values.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def quantiles(values: Column, qs: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

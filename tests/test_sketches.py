@@ -3,6 +3,8 @@
 import os
 from collections import Counter, defaultdict
 
+import pytest
+
 from fleetpulse.plans import readings_jobs, topic_jobs
 from tests.compare import duck
 
@@ -56,8 +58,9 @@ def _decoded_readings(spark, data_dir):
         "device_id is not null and speed_kmph is not null").collect()
 
 
-def test_active_devices_and_heavy_hitters(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_active_devices_and_heavy_hitters(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     rows = _decoded_readings(spark, data_dir)
     per_hour = defaultdict(set)
     count_hour = Counter()
