@@ -27,42 +27,21 @@ from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import decode, filters, windows
 from fleetpulse.session import run_dir
 from fleetpulse.sources import topic
+from fleetpulse.streaming.ingest import (DEFAULT_WATERMARK, HEARTBEAT_TOPIC, RECORD_ORDER,
+                                         decoded_stream, quarantine_stream, real_records,
+                                         write_heartbeat)
 from fleetpulse.streaming.processors import CooldownProcessor, LatchProcessor
+from fleetpulse.streaming.wall_clock import wall_clock_alert_plan
 
-#: Rows of this topic only carry time forward; they are never decoded.
-HEARTBEAT_TOPIC = "__heartbeat__"
-
-#: Default allowed disorder of broker times across partitions.
-DEFAULT_WATERMARK = "2 minutes"
-
-RECORD_ORDER = ["arrival_ts", "partition", "offset", "topic"]
 INSTANT_OUT = ["topic", "partition", "offset", "arrival_ts", "device_id", "speed_kmph", "event_ms"]
 
-
-def _real(records: DataFrame) -> DataFrame:
-    return records.where(F.col("topic") != HEARTBEAT_TOPIC)
-
-
-def decoded_stream(records: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """De-duplicated, decoded records of a topic stream, heartbeats included
-    (with a null status) so that they carry the watermark."""
-    deduped = (records.withWatermark("timestamp", watermark)
-               .dropDuplicates(S.LOG_POSITION + ["timestamp"]))
-    return decode.decode_readings(deduped)
-
-
-def quarantine_stream(records: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Undecodable records of a topic stream with their reason."""
-    return decode.rejected(decoded_stream(_real(records), watermark))
-
-
 def instant_alert_stream_plan(records: DataFrame, limit: int = S.SPEED_LIMIT,
                               mode: str = "repeat_after_recovery",
                               watermark: str = DEFAULT_WATERMARK,
                               saved_state: DataFrame | None = None) -> DataFrame:
     """Instant alerts of a topic stream: the latch runs per device in
     ``transformWithStateInPandas`` and keeps its state in the state store."""
-    return instant_alerts_of_decoded(decoded_stream(_real(records), watermark), limit, mode,
+    return instant_alerts_of_decoded(decoded_stream(real_records(records), watermark), limit, mode,
                                      saved_state)
 
 
@@ -140,13 +119,6 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, name: str | None =
     return w.start(path)
 
 
-def write_heartbeat(spark: SparkSession, folder: str, at: dt.datetime) -> None:
-    """Drop one heartbeat record at broker time ``at`` into a source folder,
-    moving the watermark past every earlier window."""
-    row = [(None, None, HEARTBEAT_TOPIC, 0, 0, at, 1)]
-    spark.createDataFrame(row, S.TOPIC_RECORD).write.mode("append").parquet(folder)
-
-
 def _source(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The stored raw topic as a file stream, plus a heartbeat folder of the run."""
     data = (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
@@ -251,8 +223,6 @@ def wall_clock_average_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     every window, and stops.  Freshness is judged by the clock too, so
     records stored long ago are all stale and raise no alert.
     """
-    from fleetpulse.streaming.wall_clock import wall_clock_alert_plan
-
     run = run_dir(spark, "wall_clock_average_alerts", out_dir)
     _prime(spark, run)
     src = _source(spark, data_dir, run)

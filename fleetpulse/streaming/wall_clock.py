@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import decode, filters
+from fleetpulse.streaming.ingest import decoded_stream, real_records
 
 PARTIAL_SCHEMA = ("fleet string, readings bigint, speed_sum double, latest_event_ms bigint, "
                   "last_ts timestamp, last_partition int, last_offset bigint, last_device string")
@@ -130,9 +131,7 @@ def wall_clock_alert_plan(records: DataFrame, size_ms: int = 10_000, slide_ms: i
                           max_age_ms: int = S.MAX_AGE_MS, min_speed: int = S.MIN_SPEED,
                           watermark: str = "2 minutes") -> DataFrame:
     """Fleet average alerts of a topic stream on the processing clock."""
-    from fleetpulse.streaming.jobs import _real, decoded_stream
-
-    d = decode.decoded_readings(decoded_stream(_real(records), watermark))
+    d = decode.decoded_readings(decoded_stream(real_records(records), watermark))
     now_ms = F.unix_millis(F.current_timestamp())
     ready = d.where(F.col("device_id").isNotNull() & filters.is_moving(min_speed)
                     & F.col("event_ms").isNotNull() & (now_ms - F.col("event_ms") <= max_age_ms))
