@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import cooldown, filters, latch, reports, sketches, windows
-from fleetpulse.plans.storage import materialize, read_if_exists, table
-from fleetpulse.session import run_dir
+from fleetpulse.plans.storage import (append, materialize, read_current, read_if_exists, table,
+                                      upsert)
+from fleetpulse.session import run_dir, scratch_dir
 from fleetpulse.sources.sinks import write_alert_sink
 from fleetpulse.sources.topic import drop_copies
 
@@ -44,7 +45,8 @@ def _window_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- filters and texts ------------------------------------------------------
 
 def readings_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the readings table with repeated rows removed, one row per seq."""
+    """Write the readings table with repeated rows removed, one row per seq,
+    as a new table ``readings`` in ``out_dir``."""
     run = run_dir(spark, "readings_dedup", out_dir)
     return materialize(_once(readings(spark, data_dir)), f"{run}/readings")
 
@@ -129,45 +131,48 @@ def stale_reading_report(spark: SparkSession, data_dir: str, max_age_ms: int = S
 
 def instant_alert_resume(spark: SparkSession, data_dir: str, limit: int = S.SPEED_LIMIT,
                          out_dir: str | None = None) -> DataFrame:
-    """Resume instant alerts from the saved latch, and save the updated latch."""
+    """Resume instant alerts from the saved latch, and save the updated latch
+    to ``latch_states`` in ``out_dir``."""
     r = readings(spark, data_dir)
     saved = table(spark, data_dir, "latch_states")
     alerts = latch.latched_breaches(r, limit, saved_state=saved).select(*ALERT_COLS)
     run = run_dir(spark, "instant_alert_resume", out_dir)
-    result = materialize(alerts, f"{run}/alerts")
+    result = materialize(alerts, f"{scratch_dir(spark, 'instant_alert_resume')}/alerts")
+    append(result, f"{run}/alerts")
     upsert_latch_state(spark, saved, r, f"{run}/latch_states", limit)
     return result
 
 
 def upsert_latch_state(spark: SparkSession, seed: DataFrame, new_readings: DataFrame,
                        state_path: str, limit: int = S.SPEED_LIMIT) -> DataFrame:
-    """Upsert the latch state table at ``state_path`` with ``new_readings``.
+    """Upsert the latch state table at ``state_path`` with ``new_readings``;
+    returns the current state.
 
     The table starts from ``seed``.  Next to each device's state it keeps the
     largest ``seq`` already applied, so a rerun on the same input changes
-    nothing.  The merged table is checkpointed before it replaces the old one.
+    nothing.  The table is an append-only log (see ``storage.upsert``).
     """
-    current = read_if_exists(spark, state_path)
-    if current is None:
-        current = seed.withColumn("applied_seq", F.lit(None).cast("bigint"))
+    current = read_current(spark, state_path, ["device_id"])
+    start = current if current is not None else seed.withColumn(
+        "applied_seq", F.lit(None).cast("bigint"))
     usable = filters.usable_readings(new_readings)
-    pending = (usable.join(current.select("device_id", "applied_seq"), "device_id", "left")
+    pending = (usable.join(start.select("device_id", "applied_seq"), "device_id", "left")
                .where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq")))
                .drop("applied_seq"))
-    merged = latch.merge_latch_state(current.drop("applied_seq"), pending, limit)
+    merged = latch.merge_latch_state(start.drop("applied_seq"), pending, limit)
     applied = usable.groupBy("device_id").agg(F.max("seq").alias("_max_seq"))
-    prior = current.select("device_id", F.col("applied_seq").alias("_prior"))
+    prior = start.select("device_id", F.col("applied_seq").alias("_prior"))
     state = (merged.join(applied, "device_id", "left").join(prior, "device_id", "left")
              .withColumn("applied_seq", F.greatest("_max_seq", "_prior"))
              .drop("_max_seq", "_prior"))
-    state = state.checkpoint()
-    state.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+    upsert(spark, state_path, state, current, f"{scratch_dir(spark, 'latch_state')}/changed")
+    return read_current(spark, state_path, ["device_id"])
 
 
 def latch_state_merge(spark: SparkSession, data_dir: str, limit: int = S.SPEED_LIMIT,
                       out_dir: str | None = None) -> DataFrame:
-    """Upsert the saved latch state with the readings, keyed by device."""
+    """Upsert the saved latch state with the readings, keyed by device, into
+    ``latch_states`` in ``out_dir``."""
     run = run_dir(spark, "latch_state_merge", out_dir)
     state = upsert_latch_state(spark, table(spark, data_dir, "latch_states"),
                                readings(spark, data_dir), f"{run}/latch_states", limit)
@@ -202,8 +207,8 @@ def keyed_alert_export(spark: SparkSession, data_dir: str, topic: str = S.KEYED_
                         F.encode("device_id", "UTF-8").alias("key"),
                         F.encode("payload", "UTF-8").alias("value"))
     run = run_dir(spark, "keyed_alert_export", out_dir)
-    result = materialize(out, f"{run}/records")
-    result.select("topic", "key", "value").write.mode("append").parquet(f"{run}/keyed_sink")
+    result = materialize(out, f"{scratch_dir(spark, 'keyed_alert_export')}/records")
+    append(result.select("topic", "key", "value"), f"{run}/keyed_sink")
     return result
 
 
@@ -212,8 +217,10 @@ def alert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     alerts = latch.latched_breaches(readings(spark, data_dir)).withColumn(
         "payload", alert_payload(F.col("device_id"), F.col("message")))
     run = run_dir(spark, "alert_sink", out_dir)
-    write_alert_sink(alerts, f"{run}/sink")
-    return spark.read.parquet(f"{run}/sink")
+    written = materialize(alerts.select(F.col("payload").alias("value")),
+                          f"{scratch_dir(spark, 'alert_sink')}/values")
+    write_alert_sink(written, f"{run}/sink", payload_col="value")
+    return written
 
 
 # -- windows and the cooldown -----------------------------------------------
@@ -290,20 +297,30 @@ def average_alert_resume(spark: SparkSession, data_dir: str, cooldown_ms: int =
     """Resume per-device average alerts from the saved cooldown state, and
     save the updated state."""
     run = run_dir(spark, "average_alert_resume", out_dir)
-    emitted = materialize(_resumed_average(spark, data_dir, cooldown_ms, limit), f"{run}/alerts")
-    saved = table(spark, data_dir, "cooldown_states")
-    cooldown.merge_cooldown_state(saved, emitted).write.mode("overwrite").parquet(
-        f"{run}/cooldown_states")
+    scratch = scratch_dir(spark, "average_alert_resume")
+    emitted = materialize(_resumed_average(spark, data_dir, cooldown_ms, limit), f"{scratch}/alerts")
+    append(emitted, f"{run}/alerts")
+    _upsert_cooldown(spark, table(spark, data_dir, "cooldown_states"), emitted,
+                     f"{run}/cooldown_states", f"{scratch}/changed")
     return emitted
 
 
+def _upsert_cooldown(spark: SparkSession, saved: DataFrame, emitted: DataFrame, path: str,
+                     scratch: str) -> DataFrame:
+    current = read_current(spark, path, ["device_id"])
+    base = current if current is not None else saved.select("device_id", "last_emitted_ms")
+    upsert(spark, path, cooldown.merge_cooldown_state(base, emitted), current, scratch)
+    return read_current(spark, path, ["device_id"])
+
+
 def cooldown_state_merge(spark: SparkSession, data_dir: str, cooldown_ms: int = S.COOLDOWN_MS,
                          limit: float = S.SPEED_LIMIT, out_dir: str | None = None) -> DataFrame:
     """Upsert the saved cooldown state with each device's last emitted alert."""
     run = run_dir(spark, "cooldown_state_merge", out_dir)
     emitted = _resumed_average(spark, data_dir, cooldown_ms, limit)
     saved = table(spark, data_dir, "cooldown_states")
-    return materialize(cooldown.merge_cooldown_state(saved, emitted), f"{run}/cooldown_states")
+    return _upsert_cooldown(spark, saved, emitted, f"{run}/cooldown_states",
+                            f"{scratch_dir(spark, 'cooldown_state_merge')}/changed")
 
 
 def hourly_fleet_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:

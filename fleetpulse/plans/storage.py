@@ -1,9 +1,22 @@
-"""Reading input tables and writing job outputs."""
+"""Reading input tables and writing job outputs without deleting anything.
+
+Jobs never remove or overwrite files: intermediate results go to a fresh
+scratch folder of the run, sinks and outputs are appended, and tables that
+are updated in place (saved states, day folders) are append-only logs whose
+readers take the latest version of each key.
+"""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+#: Version column of append-only tables: the write time of the run.
+VERSION = "_version"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,16 +40,21 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back.
+    """Write ``df`` as Parquet at a new ``path`` and read it back.
 
     Used where several outputs share one expensive input: the work runs once,
     its result sits in the shared folder, and a lost executor costs a re-read
-    instead of a recomputation from the source.
+    instead of a recomputation from the source.  The path must not exist.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def append(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet folder at ``path``."""
+    df.write.mode("append").parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet."""
     try:
@@ -45,3 +63,50 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+def run_version() -> int:
+    """A version number for this run's writes; later runs get larger ones."""
+    return time.time_ns()
+
+
+def latest(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The current rows of an append-only log: per key, the newest version."""
+    newest = Window.partitionBy(*key).orderBy(F.col(VERSION).desc())
+    return (log.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).drop("_rank", VERSION))
+
+
+def read_current(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
+    """The current rows of the append-only table at ``path``, if any."""
+    log = read_if_exists(spark, path)
+    return None if log is None else latest(log, key)
+
+
+def upsert(spark: SparkSession, path: str, rows: DataFrame, current: DataFrame | None,
+           scratch: str) -> DataFrame:
+    """Make ``rows`` the current rows of the append-only table at ``path``.
+
+    ``current`` is what the table held (None when it is new).  Only rows that
+    differ from it are appended, under this run's version, so a rerun that
+    computes the same rows leaves the table as it was.  The rows are first
+    written to ``scratch``, cutting their lineage before the append.
+    """
+    changed = rows if current is None else rows.subtract(current.select(*rows.columns))
+    staged = materialize(changed.withColumn(VERSION, F.lit(run_version())), scratch)
+    append(staged, path)
+    return staged.drop(VERSION)
+
+
+def write_days(df: DataFrame, path: str, day_col: str = "day") -> None:
+    """Append rows in one folder per day, under this run's version."""
+    (df.withColumn(VERSION, F.lit(run_version())).write.mode("append")
+     .partitionBy(day_col, VERSION).parquet(path))
+
+
+def read_days(spark: SparkSession, path: str, day_col: str = "day") -> DataFrame:
+    """Rows of the newest run of each day: a rerun replaces the days it
+    writes and leaves the others."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(day_col).agg(F.max(VERSION).alias(VERSION))
+    return rows.join(newest, [day_col, VERSION]).drop(VERSION)

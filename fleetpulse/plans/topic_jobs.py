@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
-from fleetpulse.plans.storage import materialize, spread, table
-from fleetpulse.session import run_dir
+from fleetpulse.plans.storage import append, materialize, read_days, spread, table, write_days
+from fleetpulse.session import run_dir, scratch_dir
 from fleetpulse.sources import sinks, topic
 
 #: Arrival order of topic records; topic last only to make it total.
@@ -41,7 +41,8 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the raw speed topic with records landed twice removed."""
+    """Write the raw speed topic with records landed twice removed, as a new
+    table ``records`` in ``out_dir``."""
     run = run_dir(spark, "payload_dedup", out_dir)
     return materialize(topic.dedup_log_positions(speed_records(spark, data_dir)), f"{run}/records")
 
@@ -71,7 +72,9 @@ def rejected_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     a quarantine folder."""
     run = run_dir(spark, "rejected_payloads", out_dir)
     rej = decode.rejected(decode.decode_readings(speed_records(spark, data_dir)))
-    return materialize(topic.drop_copies(rej), f"{run}/quarantine")
+    found = materialize(topic.drop_copies(rej), f"{scratch_dir(spark, 'rejected_payloads')}/rejected")
+    sinks.write_quarantine(found, f"{run}/quarantine")
+    return found
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +103,10 @@ def keyed_sink(spark: SparkSession, data_dir: str, topic_name: str = S.KEYED_TOP
     null key or value are set aside in their own folder."""
     run = run_dir(spark, "keyed_sink", out_dir)
     records, set_aside = sinks.keyed_records(table(spark, data_dir, "outbound_records"), topic_name)
-    set_aside.write.mode("append").parquet(f"{run}/set_aside")
-    records.write.mode("append").parquet(f"{run}/sink")
-    return spark.read.parquet(f"{run}/sink")
+    append(set_aside, f"{run}/set_aside")
+    written = materialize(records, f"{scratch_dir(spark, 'keyed_sink')}/records")
+    append(written, f"{run}/sink")
+    return written
 
 
 # -- alerts from the raw topic ------------------------------------------------
@@ -129,10 +133,10 @@ def average_alerts(decoded: DataFrame, scope: str = "fleet", limit: float = S.SP
             .select(*AVERAGE_COLS))
 
 
-def _decode_once(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Decode the raw topic once into the run folder and quarantine the
-    records that did not decode."""
-    decoded = materialize(decode.decode_readings(speed_records(spark, data_dir)), f"{run}/decoded")
+def _decode_once(spark: SparkSession, data_dir: str, run: str, scratch: str) -> DataFrame:
+    """Decode the raw topic once into the run's scratch folder and
+    quarantine the records that did not decode."""
+    decoded = materialize(decode.decode_readings(speed_records(spark, data_dir)), f"{scratch}/decoded")
     sinks.write_quarantine(topic.drop_copies(decode.rejected(decoded)), f"{run}/quarantine")
     return decoded
 
@@ -141,8 +145,9 @@ def instant_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                       limit: int = S.SPEED_LIMIT) -> DataFrame:
     """Raw topic to instant alerts: decode, quarantine, latch, write payloads."""
     run = run_dir(spark, "instant_alert_job", out_dir)
-    decoded = _decode_once(spark, data_dir, run)
-    alerts = materialize(instant_alerts(decoded, limit).select(*INSTANT_COLS), f"{run}/alerts")
+    scratch = scratch_dir(spark, "instant_alert_job")
+    decoded = _decode_once(spark, data_dir, run, scratch)
+    alerts = materialize(instant_alerts(decoded, limit).select(*INSTANT_COLS), f"{scratch}/alerts")
     sinks.write_alert_sink(alerts, f"{run}/instant_sink")
     return alerts
 
@@ -150,8 +155,9 @@ def instant_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _average_job(spark: SparkSession, data_dir: str, scope: str, job: str,
                  out_dir: str | None, **kw) -> DataFrame:
     run = run_dir(spark, job, out_dir)
-    decoded = _decode_once(spark, data_dir, run)
-    alerts = materialize(average_alerts(decoded, scope, **kw), f"{run}/alerts")
+    scratch = scratch_dir(spark, job)
+    decoded = _decode_once(spark, data_dir, run, scratch)
+    alerts = materialize(average_alerts(decoded, scope, **kw), f"{scratch}/alerts")
     sinks.write_alert_sink(alerts, f"{run}/average_sink")
     return alerts
 
@@ -173,9 +179,10 @@ def dual_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Instant and fleet average alerts from one read and decode of the raw
     topic, each written to its own sink."""
     run = run_dir(spark, "dual_alert_job", out_dir)
-    decoded = _decode_once(spark, data_dir, run)
-    instant = materialize(instant_alerts(decoded).select(*INSTANT_COLS), f"{run}/instant_alerts")
-    average = materialize(average_alerts(decoded, "fleet"), f"{run}/average_alerts")
+    scratch = scratch_dir(spark, "dual_alert_job")
+    decoded = _decode_once(spark, data_dir, run, scratch)
+    instant = materialize(instant_alerts(decoded).select(*INSTANT_COLS), f"{scratch}/instant_alerts")
+    average = materialize(average_alerts(decoded, "fleet"), f"{scratch}/average_alerts")
     sinks.write_alert_sink(instant, f"{run}/instant_sink")
     sinks.write_alert_sink(average, f"{run}/average_sink")
     return (instant.select(F.lit("instant").alias("kind"), "device_id", "payload")
@@ -186,12 +193,12 @@ def alert_backfill_by_day(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Recompute instant alerts over the stored raw topic and write them in
     one folder per day of arrival; a rerun replaces only the days it writes."""
     run = run_dir(spark, "alert_backfill_by_day", out_dir)
-    decoded = _decode_once(spark, data_dir, run)
+    decoded = _decode_once(spark, data_dir, run, scratch_dir(spark, "alert_backfill_by_day"))
     alerts = (instant_alerts(decoded)
               .select(F.to_date("arrival_ts").alias("day"), "topic", "partition", "offset",
                       "device_id", "payload"))
-    sinks.write_by_day(alerts, f"{run}/by_day")
-    return spark.read.parquet(f"{run}/by_day").select(
+    write_days(alerts, f"{run}/by_day")
+    return read_days(spark, f"{run}/by_day").select(
         "day", "topic", "partition", "offset", "device_id", "payload")
 
 

@@ -70,10 +70,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one run of ``job``: ``out_dir`` if given, else a new folder
-    under the shared folder."""
+    """Output folder of ``job``: ``out_dir`` if given, else a new folder under
+    the shared folder."""
     if out_dir:
         return out_dir.rstrip("/")
+    return scratch_dir(spark, job)
+
+
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A new, empty folder under the shared folder for one run's
+    intermediate results."""
     path = f"{shared_dir(spark)}/fleetpulse/{job}/{uuid.uuid4().hex}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)

@@ -50,12 +50,3 @@ def keyed_records(pairs: DataFrame, topic: str, key_col: str = "key",
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:
     """Write undecodable records with their reason to a quarantine folder."""
     rejected.write.mode(mode).parquet(path)
-
-
-def write_by_day(df: DataFrame, path: str, day_col: str = "day") -> None:
-    """Write rows in one folder per day; a rerun replaces only the days it
-    writes (dynamic partition overwrite)."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col)
-     .parquet(path))

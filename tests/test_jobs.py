@@ -73,15 +73,19 @@ def test_dual_job_is_both_jobs(spark, scratch):
 
 
 def test_backfill_rerun_replaces_only_its_days(spark, scratch):
+    from fleetpulse.plans.storage import write_days
+
     data = _demo(spark, scratch)
     out = os.path.join(scratch, "bf")
-    other_day = os.path.join(out, "by_day", "day=2020-01-01")
     first = topic_jobs.alert_backfill_by_day(spark, data, out_dir=out).count()
-    spark.createDataFrame([("t", 0, 0, "z", "{}")], "topic string, partition int, offset bigint, "
-                          "device_id string, payload string").write.mode("append").parquet(other_day)
+    other = spark.createDataFrame([(dt.date(2020, 1, 1), "t", 0, 0, "z", "{}")],
+                                  "day date, topic string, partition int, offset bigint, "
+                                  "device_id string, payload string")
+    write_days(other, os.path.join(out, "by_day"))
     again = topic_jobs.alert_backfill_by_day(spark, data, out_dir=out)
     assert again.where("day = date'2026-11-02'").count() == first
     assert again.where("day = date'2020-01-01'").count() == 1
+    assert again.count() == first + 1
 
 
 def test_keyed_sink_sets_aside_null_pairs(spark, scratch):
