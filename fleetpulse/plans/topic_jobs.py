@@ -120,14 +120,15 @@ def instant_alerts(decoded: DataFrame, limit: int = S.SPEED_LIMIT) -> DataFrame:
 
 def average_alerts(decoded: DataFrame, scope: str = "fleet", limit: float = S.SPEED_LIMIT,
                    cooldown_ms: int | None = S.COOLDOWN_MS, size: str = S.WINDOW_SIZE,
-                   slide: str = S.WINDOW_SLIDE) -> DataFrame:
+                   slide: str = S.WINDOW_SLIDE, saved: DataFrame | None = None) -> DataFrame:
     """Average alerts from decoded records: fresh, moving readings averaged in
     sliding arrival-time windows (for the fleet or per device), windows over
-    the limit, then the per-device cooldown."""
+    the limit, then the per-device cooldown, seeded from ``saved``
+    (device_id, last_emitted_ms) when given."""
     ready = topic.drop_copies(filters.window_readings(decode.decoded_readings(decoded)))
     stats = windows.window_stats(ready, scope, size, slide, order=RECORD_ORDER)
     cand = windows.windows_over_limit(stats, limit)
-    cooled = cooldown.apply_cooldown(cand, cooldown_ms)
+    cooled = cooldown.apply_cooldown(cand, cooldown_ms, saved=saved)
     return (cooled.where("emitted")
             .withColumn("payload", alert_payload(F.col("device_id"), alert_message(F.col("mean_kmph"))))
             .select(*AVERAGE_COLS))

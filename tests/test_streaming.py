@@ -94,3 +94,34 @@ def test_dual_stream_equals_dual_job(spark, data_root, scratch):
     assert _rows(got, cols) == _rows(exp, cols)
     q = spark.read.parquet(os.path.join(scratch, "s", "quarantine"))
     assert q.count() == spark.read.parquet(os.path.join(scratch, "t", "quarantine")).count()
+
+
+def test_streams_resume_from_saved_state(spark, data_root, scratch):
+    from fleetpulse.operators import decode, latch
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    raw = spark.read.parquet(os.path.join(data_dir, "speed_payloads.parquet"))
+    saved_latch = spark.read.parquet(os.path.join(data_dir, "latch_states.parquet"))
+    saved_cool = spark.read.parquet(os.path.join(data_dir, "cooldown_states.parquet"))
+
+    def src():
+        return (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
+                .option("pathGlobFilter", "speed_payloads.parquet").load(data_dir))
+
+    q = jobs.start_to_files(jobs.instant_alert_stream_plan(src(), saved_state=saved_latch),
+                            f"{scratch}/i", f"{scratch}/ick")
+    q.awaitTermination()
+    decoded = decode.decode_readings(raw)
+    exp = latch.latched_breaches(decode.decoded_readings(decoded), order=jobs.RECORD_ORDER,
+                                 unique=decode.POSITION_COLS, saved_state=saved_latch)
+    cols = ["topic", "partition", "offset", "device_id", "speed_kmph"]
+    assert _rows(spark.read.parquet(f"{scratch}/i"), cols) == _rows(exp, cols)
+
+    jobs.write_heartbeat(spark, f"{scratch}/hb", dt.datetime(2027, 1, 1))
+    beats = topic_jobs.topic.read_topic(spark, f"{scratch}/hb", stream=True)
+    plan = jobs.average_alert_stream_plan(src().unionByName(beats), "device", saved_state=saved_cool)
+    q = jobs.start_to_files(plan, f"{scratch}/a", f"{scratch}/ack")
+    q.awaitTermination()
+    exp = topic_jobs.average_alerts(decoded, "device", saved=saved_cool)
+    cols = ["window_start", "device_id", "mean_kmph", "latest_event_ms", "payload"]
+    assert _rows(spark.read.parquet(f"{scratch}/a"), cols) == _rows(exp, cols)
