@@ -31,3 +31,13 @@ def message_speed(message: Column) -> Column:
     pattern = r"^OVERSPEEDING at (.*?)kmph!"
     raw = F.regexp_extract(message, pattern, 1)
     return F.when(message.rlike(pattern), raw.try_cast("double"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

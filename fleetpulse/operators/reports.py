@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
-from fleetpulse.functions.alert_text import message_speed
+from fleetpulse.functions.alert_text import message_speed, utc_day, utc_hour
 from fleetpulse.operators.filters import age_ms, is_breach
 
 
@@ -55,12 +55,12 @@ def suppression_report(cooled: DataFrame, key: str = "device_id") -> DataFrame:
 
 def reject_summary(rejected: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
     """Undecodable records per UTC hour of arrival and reason."""
-    return (rejected.groupBy(F.date_trunc("hour", F.col(time_col)).alias("hour"), "reason")
+    return (rejected.groupBy(utc_hour(F.col(time_col)).alias("hour"), "reason")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
 def alert_digest(alerts: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Per UTC day, topic and device: alerts and the highest speed reported."""
-    return (alerts.groupBy(F.to_date(F.col(time_col)).alias("day"), "topic", "device_id")
+    return (alerts.groupBy(utc_day(F.col(time_col)).alias("day"), "topic", "device_id")
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.max(message_speed(F.col("message"))).alias("max_speed")))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.alert_text import utc_hour
+
 #: Quantile sketch accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,7 +35,7 @@ def lag_quantiles_by_hour(readings: DataFrame, qs: Sequence[float] = (0.5, 0.95,
     """Per UTC hour of arrival: readings and approximate arrival-lag quantiles."""
     lag = F.unix_millis(F.col(arrival_col)) - F.col(event_col)
     q = (readings.where(F.col(event_col).isNotNull())
-         .groupBy(F.date_trunc("hour", F.col(arrival_col)).alias("hour"))
+         .groupBy(utc_hour(F.col(arrival_col)).alias("hour"))
          .agg(F.count(F.lit(1)).alias("readings"), quantiles(lag, qs).alias("_q")))
     return q.select("hour", "readings", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
@@ -50,7 +52,7 @@ def speed_quantiles_by_device(readings: DataFrame, qs: Sequence[float] = (0.5, 0
 def active_devices_by_hour(readings: DataFrame, key: str = "device_id",
                            time_col: str = "arrival_ts") -> DataFrame:
     """Per UTC hour: exact readings and estimated distinct devices."""
-    return (readings.groupBy(F.date_trunc("hour", F.col(time_col)).alias("hour"))
+    return (readings.groupBy(utc_hour(F.col(time_col)).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  approx_distinct(F.col(key)).alias("devices")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
+from fleetpulse.functions.alert_text import utc_hour
 from fleetpulse.operators.latch import order_key
 
 
@@ -65,7 +66,7 @@ def windows_over_limit(stats: DataFrame, limit: float = S.SPEED_LIMIT) -> DataFr
 def hourly_profile(readings: DataFrame, key: str = "device_id", time_col: str = "arrival_ts",
                    speed: str = "speed_kmph") -> DataFrame:
     """Per UTC hour of arrival: readings, mean speed and distinct devices."""
-    return (readings.groupBy(F.date_trunc("hour", F.col(time_col)).alias("hour"))
+    return (readings.groupBy(utc_hour(F.col(time_col)).alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.avg(speed).alias("mean_kmph"),
                  F.count_distinct(key).alias("devices")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
-from fleetpulse.functions.alert_text import alert_message, alert_payload
+from fleetpulse.functions.alert_text import alert_message, alert_payload, utc_day, utc_hour
 from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
 from fleetpulse.plans.storage import append, materialize, read_days, spread, table, write_days
 from fleetpulse.session import run_dir, scratch_dir
@@ -196,7 +196,7 @@ def alert_backfill_by_day(spark: SparkSession, data_dir: str, out_dir: str | Non
     run = run_dir(spark, "alert_backfill_by_day", out_dir)
     decoded = _decode_once(spark, data_dir, run, scratch_dir(spark, "alert_backfill_by_day"))
     alerts = (instant_alerts(decoded)
-              .select(F.to_date("arrival_ts").alias("day"), "topic", "partition", "offset",
+              .select(utc_day(F.col("arrival_ts")).alias("day"), "topic", "partition", "offset",
                       "device_id", "payload"))
     write_days(alerts, f"{run}/by_day")
     return read_days(spark, f"{run}/by_day").select(
@@ -243,7 +243,7 @@ def producer_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
         retried.select("topic", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
                        F.col("first_arrival").alias("timestamp"), "value", "copies", "last_arrival"),
         S.READING_FIELDS, keep_text=False, keep=["copies", "last_arrival"])
-    return (named.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "device_id")
+    return (named.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "device_id")
             .agg(F.count(F.lit(1)).alias("retried_values"),
                  F.sum(F.col("copies") - 1).alias("extra_copies"),
                  F.max(F.unix_millis("last_arrival") - F.unix_millis("arrival_ts")).alias("max_gap_ms")))

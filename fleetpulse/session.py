@@ -41,10 +41,20 @@ def build_session(master: str | None = None, app_name: str = "fleetpulse",
     return spark
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Apply the runtime settings the jobs need to an existing session."""
-    for k in ("spark.sql.session.timeZone",):
-        spark.conf.set(k, DEFAULT_CONF[k])
+    spark.conf.set("spark.sql.session.timeZone", DEFAULT_CONF["spark.sql.session.timeZone"])
+    use_rocksdb_state(spark)
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, which per-device state processors
+    need; a query records the provider in its checkpoint when it first runs."""
+    if spark.conf.get(STATE_STORE, "") != DEFAULT_CONF[STATE_STORE]:
+        spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import decode, filters, windows
-from fleetpulse.session import run_dir
+from fleetpulse.session import run_dir, use_rocksdb_state
 from fleetpulse.sources import topic
 from fleetpulse.streaming.ingest import (DEFAULT_WATERMARK, HEARTBEAT_TOPIC, RECORD_ORDER,
                                          decoded_stream, quarantine_stream, real_records,
@@ -49,6 +49,7 @@ def instant_alerts_of_decoded(decoded: DataFrame, limit: int = S.SPEED_LIMIT,
                               mode: str = "repeat_after_recovery",
                               saved_state: DataFrame | None = None) -> DataFrame:
     """Instant alerts of a stream of decoded, de-duplicated records."""
+    use_rocksdb_state(decoded.sparkSession)
     decoded = decoded.where(F.col("topic") != HEARTBEAT_TOPIC)
     ok = filters.usable_readings(decode.decoded_readings(decoded))
     out_schema = T.StructType([ok.schema[c] for c in INSTANT_OUT])
@@ -83,6 +84,7 @@ def average_alerts_of_decoded(d: DataFrame, scope: str = "fleet", limit: float =
                               saved_state: DataFrame | None = None) -> DataFrame:
     """Average alerts of a stream of decoded, de-duplicated records that
     carries a watermark on ``arrival_ts``."""
+    use_rocksdb_state(d.sparkSession)
     ready = ((F.col("status") == S.OK) & F.col("device_id").isNotNull()
              & filters.is_fresh(max_age_ms) & filters.is_moving(min_speed))
     stats = windows.window_stats(d, scope, size, slide, order=RECORD_ORDER,

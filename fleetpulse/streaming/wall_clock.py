@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import decode, filters
+from fleetpulse.session import use_rocksdb_state
 from fleetpulse.streaming.ingest import decoded_stream, real_records
 
 PARTIAL_SCHEMA = ("fleet string, readings bigint, speed_sum double, latest_event_ms bigint, "
@@ -116,7 +117,8 @@ class WallClockWindows(StatefulProcessor):
             return
         self.cooldown.updateValue((device,), (latest,))
         yield pd.DataFrame([{
-            "window_start": pd.Timestamp(start, unit="ms"), "window_end": pd.Timestamp(end, unit="ms"),
+            "window_start": pd.Timestamp(start, unit="ms", tz="UTC"),
+            "window_end": pd.Timestamp(end, unit="ms", tz="UTC"),
             "device_id": device, "mean_kmph": mean, "latest_event_ms": np.int64(latest)}])
 
     def close(self) -> None:
@@ -131,6 +133,7 @@ def wall_clock_alert_plan(records: DataFrame, size_ms: int = 10_000, slide_ms: i
                           max_age_ms: int = S.MAX_AGE_MS, min_speed: int = S.MIN_SPEED,
                           watermark: str = "2 minutes") -> DataFrame:
     """Fleet average alerts of a topic stream on the processing clock."""
+    use_rocksdb_state(records.sparkSession)
     d = decode.decoded_readings(decoded_stream(real_records(records), watermark))
     now_ms = F.unix_millis(F.current_timestamp())
     ready = d.where(F.col("device_id").isNotNull() & filters.is_moving(min_speed)
