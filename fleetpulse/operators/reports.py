@@ -41,6 +41,7 @@ def top_devices(counts: DataFrame, k: int = 10, key: str = "device_id",
     only k rows per task move."""
     top = (counts.where(F.col(metric) > 0)
            .orderBy(F.col(metric).desc(), F.col(key).asc()).limit(k))
+    # The ranking window sees at most k rows, so one partition is enough.
     rank = F.row_number().over(Window.orderBy(F.col(metric).desc(), F.col(key).asc()))
     return top.select(rank.cast("int").alias("rank"), key, metric)
 
