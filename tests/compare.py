@@ -12,7 +12,7 @@ import duckdb
 TABLES = ["speed_payloads", "readings", "latch_states", "cooldown_states", "alert_feed",
           "outbound_records"]
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "fleetpulse" / "sql"
+SQL_DIR = Path(__file__).resolve().parent.parent / "fleetpulse" / "plans" / "sql"
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
