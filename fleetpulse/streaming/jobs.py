@@ -121,6 +121,23 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, name: str | None =
     return w.start(path)
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for one streaming job, sharing the caller's Spark context.
+
+    A stateful query keeps the number of shuffle partitions it starts with
+    for the life of its checkpoint, and adaptive execution does not coalesce
+    them, so it is set here on purpose: ``state_partitions``, by default the
+    cluster's parallelism.  The settings stay in this session and leave the
+    caller's untouched.
+    """
+    session = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(n))
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    use_rocksdb_state(session)
+    return session
+
+
 def _source(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The stored raw topic as a file stream, plus a heartbeat folder of the run."""
     data = (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
@@ -142,57 +159,64 @@ def _prime(spark: SparkSession, run: str) -> None:
 
 
 def topic_source_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+                        watermark: str = DEFAULT_WATERMARK,
+                        state_partitions: int | None = None) -> DataFrame:
     """The stored raw speed topic read as a stream with a fixed schema, each
     log position once, written to a file sink; rerunning resumes from the
     checkpoint and adds only records it has not read."""
     run = run_dir(spark, "topic_source_stream", out_dir)
-    data = (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
+    session = stream_session(spark, state_partitions)
+    data = (session.readStream.schema(S.TOPIC_RECORD).format("parquet")
             .option("pathGlobFilter", "speed_payloads.parquet").load(data_dir))
     records = topic.topic_records(topic.dedup_log_positions(data, watermark))
-    _run(spark, {"records": records}, run)
+    _run(session, {"records": records}, run)
     return spark.read.parquet(f"{run}/records")
 
 
 def instant_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         limit: int = S.SPEED_LIMIT) -> DataFrame:
+                         limit: int = S.SPEED_LIMIT, state_partitions: int | None = None) -> DataFrame:
     """Instant alerts as a stream over the stored raw topic, run until every
     record is read; quarantine and alerts are separate queries."""
     run = run_dir(spark, "instant_alert_stream", out_dir)
-    _prime(spark, run)
-    src = _source(spark, data_dir, run)
-    _run(spark, {"quarantine": quarantine_stream(src),
+    session = stream_session(spark, state_partitions)
+    _prime(session, run)
+    src = _source(session, data_dir, run)
+    _run(session, {"quarantine": quarantine_stream(src),
                  "alerts": instant_alert_stream_plan(src, limit)}, run)
     return spark.read.parquet(f"{run}/alerts").select(
         "topic", "partition", "offset", "device_id", "speed_kmph", "payload")
 
 
 def _average_stream(spark: SparkSession, data_dir: str, scope: str, job: str,
-                    out_dir: str | None) -> DataFrame:
+                    out_dir: str | None, state_partitions: int | None = None) -> DataFrame:
     run = run_dir(spark, job, out_dir)
-    _prime(spark, run)
-    src = _source(spark, data_dir, run)
+    session = stream_session(spark, state_partitions)
+    _prime(session, run)
+    src = _source(session, data_dir, run)
     plans = {"quarantine": quarantine_stream(src),
              "alerts": average_alert_stream_plan(src, scope)}
-    _run(spark, plans, run)
+    _run(session, plans, run)
     # Every record is read: one heartbeat far past the data closes the last windows.
     last = spark.read.parquet(f"{data_dir}/speed_payloads.parquet").agg(F.max("timestamp")).first()[0]
     if last is not None:
-        write_heartbeat(spark, f"{run}/heartbeat", last + dt.timedelta(days=1))
-        _run(spark, {"alerts": average_alert_stream_plan(src, scope)}, run)
+        write_heartbeat(session, f"{run}/heartbeat", last + dt.timedelta(days=1))
+        _run(session, {"alerts": average_alert_stream_plan(src, scope)}, run)
     return spark.read.parquet(f"{run}/alerts").select(
         "window_start", "window_end", "device_id", "mean_kmph", "latest_event_ms", "payload")
 
 
-def average_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def average_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     """Fleet average alerts as a stream over the stored raw topic."""
-    return _average_stream(spark, data_dir, "fleet", "average_alert_stream", out_dir)
+    return _average_stream(spark, data_dir, "fleet", "average_alert_stream", out_dir,
+                           state_partitions)
 
 
-def device_average_alert_stream(spark: SparkSession, data_dir: str,
-                                out_dir: str | None = None) -> DataFrame:
+def device_average_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                state_partitions: int | None = None) -> DataFrame:
     """Per-device average alerts as a stream over the stored raw topic."""
-    return _average_stream(spark, data_dir, "device", "device_average_alert_stream", out_dir)
+    return _average_stream(spark, data_dir, "device", "device_average_alert_stream", out_dir,
+                           state_partitions)
 
 
 def run_until_idle(query: StreamingQuery, idle_seconds: float, timeout_seconds: float = 600.0) -> None:
@@ -226,8 +250,9 @@ def wall_clock_average_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     records stored long ago are all stale and raise no alert.
     """
     run = run_dir(spark, "wall_clock_average_alerts", out_dir)
-    _prime(spark, run)
-    src = _source(spark, data_dir, run)
+    session = stream_session(spark)
+    _prime(session, run)
+    src = _source(session, data_dir, run)
     q = start_to_files(wall_clock_alert_plan(src), f"{run}/alerts", f"{run}/_checkpoints/alerts",
                        available_now=False, processing_time="1 second")
     run_until_idle(q, idle_seconds)
@@ -241,7 +266,8 @@ DECODED_SCHEMA = ("topic string, partition int, offset bigint, arrival_ts timest
 
 
 def dual_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+                      watermark: str = DEFAULT_WATERMARK,
+                      state_partitions: int | None = None) -> DataFrame:
     """Instant and fleet average alerts as streams from one read and decode.
 
     A first query reads the raw topic once, drops landed copies and decodes
@@ -251,25 +277,26 @@ def dual_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     own checkpoint, so every stage restarts where it stopped.
     """
     run = run_dir(spark, "dual_alert_stream", out_dir)
-    _prime(spark, run)
-    src = _source(spark, data_dir, run)
+    session = stream_session(spark, state_partitions)
+    _prime(session, run)
+    src = _source(session, data_dir, run)
 
     def stage_one() -> None:
-        _run(spark, {"decoded": decoded_stream(src, watermark)}, run)
+        _run(session, {"decoded": decoded_stream(src, watermark)}, run)
 
     def stage_two(names: tuple[str, ...]) -> None:
-        decoded = (spark.readStream.schema(DECODED_SCHEMA).format("parquet")
+        decoded = (session.readStream.schema(DECODED_SCHEMA).format("parquet")
                    .load(f"{run}/decoded").withWatermark("arrival_ts", watermark))
         plans = {"quarantine": decode.rejected(decoded.where(F.col("topic") != HEARTBEAT_TOPIC)),
                  "instant_sink": instant_alerts_of_decoded(decoded).select("payload", "device_id"),
                  "average_sink": average_alerts_of_decoded(decoded, "fleet").select("payload", "device_id")}
-        _run(spark, {n: plans[n] for n in names}, run)
+        _run(session, {n: plans[n] for n in names}, run)
 
     stage_one()
     stage_two(("quarantine", "instant_sink", "average_sink"))
     last = spark.read.parquet(f"{data_dir}/speed_payloads.parquet").agg(F.max("timestamp")).first()[0]
     if last is not None:
-        write_heartbeat(spark, f"{run}/heartbeat", last + dt.timedelta(days=1))
+        write_heartbeat(session, f"{run}/heartbeat", last + dt.timedelta(days=1))
         stage_one()
         stage_two(("average_sink",))
     instant = spark.read.parquet(f"{run}/instant_sink")
