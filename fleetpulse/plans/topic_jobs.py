@@ -37,14 +37,15 @@ def speed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw speed topic as text records, each log position once."""
-    return topic.topic_records(topic.dedup_log_positions(speed_records(spark, data_dir)))
+    return topic.topic_records(topic.dedup_log_positions(table(spark, data_dir, "speed_payloads")))
 
 
 def payload_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw speed topic with records landed twice removed, as a new
     table ``records`` in ``out_dir``."""
     run = run_dir(spark, "payload_dedup", out_dir)
-    return materialize(topic.dedup_log_positions(speed_records(spark, data_dir)), f"{run}/records")
+    return materialize(topic.dedup_log_positions(table(spark, data_dir, "speed_payloads")),
+                       f"{run}/records")
 
 
 def alert_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
