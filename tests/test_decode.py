@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas as S
 from fleetpulse.functions.json_records import decode_fields
 
-# (payload, status, device_id, speed_kmph)
+# (payload, status, device_id, speed_kmph).  Made-up payloads for the test;
+# many are deliberately malformed or mistyped.
 READING_CASES = [
     ('{"deviceId":"a","speedInKmph":10,"timestamp":1}', "ok", "a", 10),
     ('{"deviceId":"a","speedInKmph":120}', "ok", "a", 120),

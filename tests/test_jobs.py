@@ -33,6 +33,8 @@ def _reading(dev, speed, seconds):
 
 
 def _demo(spark, scratch):
+    """A small made-up topic dump: three devices, a few deliberately broken
+    records and one record landed twice."""
     recs = []
     speeds = {"d_01": [90, 105, 110, 95, 120, 121], "d_02": [101, 80, 102], "d_03": [50, 60, 70]}
     i = 0

@@ -15,6 +15,7 @@ def test_windows_fire_while_idle(spark, scratch):
     src = os.path.join(scratch, "src")
     now = dt.datetime.now(dt.timezone.utc)
     now_ms = int(now.timestamp() * 1000)
+    # Made-up readings for the test, stamped with the current time.
     speeds = [("a", 120), ("b", 130), ("a", 0), ("c", 50), ("b", 140), ("b", 150)]
     recs = [(None, json.dumps({"deviceId": d, "speedInKmph": v, "timestamp": now_ms}).encode(),
              "fleet.telemetry.speed.v2", 0, i, now.replace(tzinfo=None), 1)
