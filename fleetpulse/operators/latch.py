@@ -29,6 +29,9 @@ from fleetpulse.operators.filters import is_breach, usable_readings
 
 HOUR_MS = 3_600_000
 
+#: Rows per (device, bucket) above which a bucket is cut into time slices.
+BUCKET_ROWS = 2_000_000
+
 
 def order_key(order: Sequence[str]) -> Column:
     """One sortable column for a list of order columns."""
@@ -85,40 +88,43 @@ def latched_breaches(readings: DataFrame, limit: int = S.SPEED_LIMIT,
 
 def spell_starts(readings: DataFrame, limit: int = S.SPEED_LIMIT, key: str = "device_id",
                  speed: str = "speed_kmph", seq: str = "seq", time_col: str = "arrival_ts",
-                 bucket_ms: int = HOUR_MS) -> DataFrame:
+                 bucket_ms: int = HOUR_MS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Usable readings, one per ``seq``, with ``_breach`` and ``_start``: a breach
     whose previous reading of the device is not a breach or does not exist.
 
     ``time_col`` must not decrease along ``seq``; it buckets each device's
-    history so that no task sorts a whole device.
+    history (``bucket_ms`` spans, cut further where a device has more than
+    ``bucket_rows`` rows in one) so that no task sorts a whole device.
     """
     r = (usable_readings(readings, key, speed)
-         .withColumn("_bucket", ordered.time_bucket(F.col(time_col), bucket_ms))
          .withColumn("_breach", is_breach(limit, speed)))
+    r = ordered.balanced_bucket(r, key, time_col, bucket_ms, bucket_rows)
     r = ordered.previous_value(r, key, "_bucket", seq, "_breach", "_prev_breach", unique=[seq])
     return r.withColumn("_start", F.col("_breach") & ~F.coalesce(F.col("_prev_breach"), F.lit(False)))
 
 
 def episode_breaches(readings: DataFrame, limit: int = S.SPEED_LIMIT,
                      key: str = "device_id", speed: str = "speed_kmph", seq: str = "seq",
-                     time_col: str = "arrival_ts", bucket_ms: int = HOUR_MS) -> DataFrame:
+                     time_col: str = "arrival_ts", bucket_ms: int = HOUR_MS,
+                     bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One instant alert per spell: every breach that follows a non-breach or
     starts a device's history."""
     cols = readings.columns
-    s = spell_starts(readings, limit, key, speed, seq, time_col, bucket_ms)
+    s = spell_starts(readings, limit, key, speed, seq, time_col, bucket_ms, bucket_rows)
     return (s.where("_start").select(*cols)
             .withColumn("message", alert_message(F.col(speed))))
 
 
 def spells(readings: DataFrame, limit: int = S.SPEED_LIMIT, key: str = "device_id",
            speed: str = "speed_kmph", seq: str = "seq", time_col: str = "arrival_ts",
-           event_col: str = "event_ms", bucket_ms: int = HOUR_MS) -> DataFrame:
+           event_col: str = "event_ms", bucket_ms: int = HOUR_MS,
+           bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Each device's speeding spells: maximal runs of consecutive breaches.
 
     Every breach belongs to the spell of the latest spell start at or before
     it, a running maximum; the spell is then an ordinary aggregate.
     """
-    s = spell_starts(readings, limit, key, speed, seq, time_col, bucket_ms)
+    s = spell_starts(readings, limit, key, speed, seq, time_col, bucket_ms, bucket_rows)
     s = s.withColumn("_start_seq", F.when(F.col("_start"), F.col(seq)))
     s = ordered.running_max(s, key, "_bucket", seq, "_start_seq", "_spell")
     return (s.where("_breach").groupBy(key, "_spell").agg(

@@ -76,3 +76,32 @@ def running_max(df: DataFrame, key: str, bucket: str, order: str, value: str,
 def time_bucket(ts: Column, bucket_ms: int) -> Column:
     """Bucket number of a timestamp: whole ``bucket_ms`` spans since the epoch."""
     return F.floor(F.unix_millis(ts) / F.lit(bucket_ms)).cast("bigint")
+
+
+#: Most slices a hot bucket is cut into (a slice is then a few milliseconds).
+MAX_SLICES = 1 << 20
+
+
+def balanced_bucket(df: DataFrame, key: str, time_col: str, bucket_ms: int,
+                    target_rows: int, out: str = "_bucket") -> DataFrame:
+    """Add ``out``: a time bucket of each key's rows that holds about
+    ``target_rows`` rows at most.
+
+    Buckets are ``bucket_ms`` spans, and a span where one key has more than
+    ``target_rows`` rows is cut into equal time slices, enough of them for
+    the rows to fit.  Buckets never decrease along time within a key.  The
+    hot spans are found with a partial count and are broadcast: there are
+    fewer of them than the rows divided by ``target_rows``, so their size is
+    bounded by construction.
+    """
+    ms = F.unix_millis(F.col(time_col))
+    span = F.floor(ms / F.lit(bucket_ms)).cast("bigint")
+    hot = (df.select(key, span.alias("_span")).groupBy(key, "_span").count()
+           .where(F.col("count") > target_rows)
+           .select(key, "_span", F.least(F.ceil(F.col("count") / F.lit(target_rows)),
+                                         F.lit(MAX_SLICES)).cast("bigint").alias("_slices")))
+    offset = ms - F.col("_span") * F.lit(bucket_ms)
+    slice_no = F.coalesce(F.floor(offset * F.col("_slices") / F.lit(bucket_ms)), F.lit(0))
+    return (df.withColumn("_span", span).join(F.broadcast(hot), [key, "_span"], "left")
+            .withColumn(out, (F.col("_span") * F.lit(MAX_SLICES) + slice_no).cast("bigint"))
+            .drop("_span", "_slices"))

@@ -85,6 +85,8 @@ def test_latch_matches_row_at_a_time_model(spark):
     df = _readings(spark, rows)
     got1 = {r.seq for r in latch.latched_breaches(df).collect()}
     got2 = {r.seq for r in latch.episode_breaches(df, bucket_ms=60_000).collect()}
+    # Tiny buckets: every busy minute of a device is cut into time slices.
+    got3 = {r.seq for r in latch.episode_breaches(df, bucket_ms=600_000, bucket_rows=2).collect()}
     exp1, exp2 = set(), set()
     unique = sorted(set(rows))
     for dev in {r[1] for r in unique}:
@@ -95,6 +97,7 @@ def test_latch_matches_row_at_a_time_model(spark):
         exp2 |= {mine[i][0] for i in idx2}
     assert got1 == exp1
     assert got2 == exp2
+    assert got3 == exp2
 
 
 def test_resume_from_saved_latch(spark):
@@ -120,5 +123,8 @@ def test_spells(spark):
             (4, "a", 100, 40, None), (5, "b", 150, 50, None), (6, "a", None, 60, None),
             (7, "a", 130, 70, None)]
     df = _readings(spark, rows)
+    expected = [("a", 1, 2, 2, 120, 10, None), ("a", 4, 7, 2, 130, 40, 70), ("b", 5, 5, 1, 150, 50, 50)]
     got = sorted(tuple(r) for r in latch.spells(df, bucket_ms=2_000).collect())
-    assert got == [("a", 1, 2, 2, 120, 10, None), ("a", 4, 7, 2, 130, 40, 70), ("b", 5, 5, 1, 150, 50, 50)]
+    assert got == expected
+    sliced = sorted(tuple(r) for r in latch.spells(df, bucket_ms=10_000, bucket_rows=1).collect())
+    assert sliced == expected
