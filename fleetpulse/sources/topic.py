@@ -68,7 +68,7 @@ def dedup_log_positions(records: DataFrame, watermark: str | None = None) -> Dat
     Producer retries carry new offsets and stay.
     """
     if records.isStreaming:
-        return (records.withWatermark("timestamp", watermark or "10 minutes")
+        return (records.withWatermark("timestamp", watermark or "2 minutes")
                 .dropDuplicates(S.LOG_POSITION + ["timestamp"]))
     return drop_copies(records)
 
