@@ -341,3 +341,35 @@ def device_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each device's moving speed."""
     r = _once(filters.usable_readings(readings(spark, data_dir)).where(F.col("speed_kmph") > 0))
     return sketches.speed_quantiles_by_device(r)
+
+
+# -- delivery -----------------------------------------------------------------
+
+def alert_delivery_reconcile(spark: SparkSession, data_dir: str,
+                             topic_name: str = S.INSTANT_TOPIC) -> DataFrame:
+    """Per device, instant alerts recomputed from the readings against the
+    alert records landed on ``topic_name``: expected, landed (each log
+    position once), missing (expected but not landed) and extra (landed more
+    often than expected, such as at-least-once redeliveries, or never
+    expected).
+
+    Alerts are compared as (device, message) multisets: both sides are
+    counted per pair with partial aggregation and joined on the pair.
+    """
+    from fleetpulse.operators import decode
+
+    expected = (latch.latched_breaches(readings(spark, data_dir))
+                .groupBy("device_id", "message").agg(F.count(F.lit(1)).alias("expected")))
+    feed = drop_copies(table(spark, data_dir, "alert_feed").where(F.col("topic") == topic_name))
+    landed = (decode.decode_alerts(feed).where(F.col("status") == S.OK)
+              .groupBy("device_id", "message").agg(F.count(F.lit(1)).alias("landed")))
+    pairs = expected.join(landed, [expected.device_id.eqNullSafe(landed.device_id),
+                                   expected.message.eqNullSafe(landed.message)], "full")
+    e = F.coalesce(F.col("expected"), F.lit(0))
+    n = F.coalesce(F.col("landed"), F.lit(0))
+    return (pairs.select(F.coalesce(expected.device_id, landed.device_id).alias("device_id"),
+                         e.alias("e"), n.alias("n"))
+            .groupBy("device_id").agg(
+                F.sum("e").alias("expected"), F.sum("n").alias("landed"),
+                F.sum(F.greatest(F.col("e") - F.col("n"), F.lit(0))).alias("missing"),
+                F.sum(F.greatest(F.col("n") - F.col("e"), F.lit(0))).alias("extra")))
