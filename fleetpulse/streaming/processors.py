@@ -112,6 +112,18 @@ class LatchProcessor(StatefulProcessor):
         pass
 
 
+def cooldown_step(latest: np.ndarray, last: int | None,
+                  cooldown_ms: int | None) -> tuple[np.ndarray, int | None]:
+    """Emitted flags of one device's candidates in window order, from the
+    last emitted time ``last``; returns the flags and the new last time."""
+    keep = np.zeros(len(latest), dtype=bool)
+    for i, value in enumerate(latest):
+        if cooldown_ms is None or last is None or value - last >= cooldown_ms:
+            keep[i] = True
+            last = int(value)
+    return keep, last
+
+
 class CooldownProcessor(StatefulProcessor):
     """The per-device cooldown over window alerts (the grouping key is the
     device).  Candidates of a device come in window order across batches."""
@@ -132,12 +144,7 @@ class CooldownProcessor(StatefulProcessor):
             return
         pdf = pdf.sort_values(self.order, kind="stable").reset_index(drop=True)
         last = self.last.get()[0] if self.last.exists() else None
-        latest = pdf[self.latest].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i, value in enumerate(latest):
-            if self.cooldown_ms is None or last is None or value - last >= self.cooldown_ms:
-                keep[i] = True
-                last = int(value)
+        keep, last = cooldown_step(pdf[self.latest].to_numpy(dtype=np.int64), last, self.cooldown_ms)
         if last is not None:
             self.last.update((int(last),))
         out = pdf.loc[keep, self.out_cols]
