@@ -125,3 +125,24 @@ def test_streams_resume_from_saved_state(spark, data_root, scratch):
     exp = topic_jobs.average_alerts(decoded, "device", saved=saved_cool)
     cols = ["window_start", "device_id", "mean_kmph", "latest_event_ms", "payload"]
     assert _rows(spark.read.parquet(f"{scratch}/a"), cols) == _rows(exp, cols)
+
+
+def test_average_streams_resume_across_files(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    source = os.path.join(data_dir, "speed_payloads.parquet")
+    chunks = _split(spark, source, scratch, 3)
+    last = spark.read.parquet(source).agg(F.max("timestamp")).first()[0]
+    for scope, table_fn in (("fleet", topic_jobs.average_alert_job),
+                            ("device", topic_jobs.device_average_alert_job)):
+        src_dir = os.path.join(scratch, scope, "src")
+        run = os.path.join(scratch, scope, "run")
+        for chunk in chunks:
+            chunk.write.mode("append").parquet(src_dir)
+            plan = jobs.average_alert_stream_plan(topic_jobs.topic.read_topic(spark, src_dir, stream=True), scope)
+            jobs.start_to_files(plan, f"{run}/alerts", f"{run}/ckpt").awaitTermination()
+        jobs.write_heartbeat(spark, src_dir, last + dt.timedelta(days=1))
+        plan = jobs.average_alert_stream_plan(topic_jobs.topic.read_topic(spark, src_dir, stream=True), scope)
+        jobs.start_to_files(plan, f"{run}/alerts", f"{run}/ckpt").awaitTermination()
+        exp = table_fn(spark, data_dir, out_dir=os.path.join(scratch, scope, "table"))
+        got = spark.read.parquet(f"{run}/alerts")
+        assert _rows(got, exp.columns) == _rows(exp, exp.columns), scope
