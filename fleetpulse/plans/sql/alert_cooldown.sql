@@ -10,4 +10,4 @@ fold as (
   select n.device_id, n.rn, n.ws, n.latest, n.latest - fold.last >= 60000,
          case when n.latest - fold.last >= 60000 then n.latest else fold.last end
   from fold join n on n.device_id = fold.device_id and n.rn = fold.rn + 1)
-select device_id, epoch_ms(ws)::timestamptz as window_start, latest as latest_event_ms, emitted from fold
+select device_id, to_timestamp((ws) // 1000) as window_start, latest as latest_event_ms, emitted from fold

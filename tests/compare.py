@@ -17,7 +17,8 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "fleetpulse" / "plans" / "sql
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("set TimeZone = 'UTC'")
+    # A zone off the hour: the SQL must not depend on the session zone.
+    con.execute("set TimeZone = 'America/St_Johns'")
     for t in TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{data_dir}/{t}.parquet')")
     return con

@@ -1,5 +1,6 @@
 """Approximate reports stay within their stated error of the exact answer."""
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 
@@ -25,11 +26,12 @@ def _rank_ok(values, got, q):
 def test_lag_quantiles(spark, sf001):
     got = {r.hour: r for r in readings_jobs.arrival_lag_quantiles(spark, sf001).collect()}
     rows = duck(sf001).sql(
-        "select distinct on (seq) date_trunc('hour', arrival_ts) h, epoch_us(arrival_ts)//1000 - event_ms lag "
+        "select distinct on (seq) to_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600) h, "
+        "epoch_us(arrival_ts)//1000 - event_ms lag "
         "from readings where event_ms is not null").fetchall()
     by_hour = defaultdict(list)
     for h, lag in rows:
-        by_hour[h.replace(tzinfo=None)].append(lag)
+        by_hour[h.astimezone(dt.timezone.utc).replace(tzinfo=None)].append(lag)
     assert set(got) == set(by_hour)
     for h, lags in by_hour.items():
         r = got[h]
