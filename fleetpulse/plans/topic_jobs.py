@@ -11,7 +11,7 @@ de-duplicated, while the window averages drop copies before they count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
@@ -248,3 +248,32 @@ def producer_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("retried_values"),
                  F.sum(F.col("copies") - 1).alias("extra_copies"),
                  F.max(F.unix_millis("last_arrival") - F.unix_millis("arrival_ts")).alias("max_gap_ms")))
+
+
+def alert_redelivery_report(spark: SparkSession, data_dir: str, gap_ms: int = 60_000) -> DataFrame:
+    """Per UTC day, topic and device: alert records, and how many are
+    redeliveries, that is the same bytes landed earlier on the same topic,
+    under another log position, at most ``gap_ms`` before.
+
+    At-least-once producers resend an alert under a new offset shortly after
+    the first copy; this counts them.  Records are bucketed by ``gap_ms`` of
+    broker time: an earlier copy in the same bucket is found by its row
+    number, one in the previous bucket through that bucket's latest time.
+    A group is one payload within one bucket, so no group grows with the
+    data and no pair of records is formed.
+    """
+    feed = topic.drop_copies(table(spark, data_dir, "alert_feed"))
+    recs = decode.decode_topic(feed, S.ALERT_FIELDS, keep_text=False, keep=["timestamp", "value"])
+    ms = F.unix_millis(F.col("timestamp"))
+    recs = recs.withColumn("_ms", ms).withColumn("_b", F.floor(ms / F.lit(gap_ms)).cast("bigint"))
+    group = ["topic", "value", "_b"]
+    order = Window.partitionBy(*group).orderBy("timestamp", "partition", "offset")
+    prev = (recs.groupBy(*group).agg(F.max("_ms").alias("_prev_max"))
+            .withColumn("_b", F.col("_b") + 1))
+    marked = (recs.withColumn("_rn", F.row_number().over(order))
+              .join(prev, group, "left")
+              .withColumn("_again", (F.col("_rn") > 1)
+                          | F.coalesce(F.col("_ms") - F.col("_prev_max") <= gap_ms, F.lit(False))))
+    return (marked.groupBy(utc_day(F.col("timestamp")).alias("day"), "topic", "device_id")
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.count(F.when(F.col("_again"), 1)).alias("redelivered")))

@@ -152,3 +152,29 @@ def test_producer_retry_report_matches_brute_force(spark, data_root):
     got = {(r.hour, r.device_id): [r.retried_values, r.extra_copies, r.max_gap_ms]
            for r in topic_jobs.producer_retry_report(spark, data_dir).collect()}
     assert got == dict(exp)
+
+
+def test_alert_redelivery_report_matches_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    data_dir = os.path.join(data_root, "odd")
+    rows = {}
+    for r in spark.read.parquet(os.path.join(data_dir, "alert_feed.parquet")).collect():
+        rows[(r.topic, r.partition, r.offset)] = r
+    by_value = defaultdict(list)
+    for r in rows.values():
+        by_value[(r.topic, bytes(r.value))].append(r)
+    decoded = {(r.topic, r.partition, r.offset): r.device_id
+               for r in topic_jobs.decode_records(spark, data_dir).collect()}
+    exp = defaultdict(lambda: [0, 0])
+    for recs in by_value.values():
+        recs.sort(key=lambda r: (r.timestamp, r.partition, r.offset))
+        for i, r in enumerate(recs):
+            again = any((r.timestamp - p.timestamp) <= dt.timedelta(milliseconds=60_000) for p in recs[:i])
+            key = (r.timestamp.date(), r.topic, decoded[(r.topic, r.partition, r.offset)])
+            exp[key][0] += 1
+            exp[key][1] += int(again)
+    got = {(r.day, r.topic, r.device_id): [r.alerts, r.redelivered]
+           for r in topic_jobs.alert_redelivery_report(spark, data_dir).collect()}
+    assert got == dict(exp)
+    assert sum(v[1] for v in got.values()) > 0

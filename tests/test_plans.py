@@ -22,7 +22,7 @@ READINGS_QUERIES = [
 ]
 TOPIC_QUERIES = ["topic_source", "decode_readings", "drop_null_records", "reject_summary",
                  "decode_records", "alert_digest_daily", "approx_active_devices",
-                 "producer_retry_report"]
+                 "producer_retry_report", "alert_redelivery_report"]
 
 
 def _plan(df) -> str:
