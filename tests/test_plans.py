@@ -55,3 +55,13 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(readings_jobs.latched_breaches(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(speed_kmph,100\)", plan), plan
     assert "ReadSchema: struct<seq:bigint,device_id:string,speed_kmph:bigint>" in plan
+
+
+def test_spread_only_coarse_inputs(spark):
+    from fleetpulse.plans.storage import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert "RoundRobinPartitioning" not in _plan(spread(wide))
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert "RoundRobinPartitioning" in _plan(spread(narrow))
