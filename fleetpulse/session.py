@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,9 +23,13 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "fleetpulse",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the settings the jobs expect."""
+    """Create or fetch a session with the settings the jobs expect.
+
+    ``checkpoint_dir`` is a folder that all executors share; jobs keep their
+    intermediate results and default outputs there.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -37,6 +40,8 @@ def build_session(master: str | None = None, app_name: str = "fleetpulse",
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     prepare_session(spark)
     return spark
 
@@ -60,23 +65,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only a local-mode session without one gets a fresh private
-    folder; a cluster session without one is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    It is the context's checkpoint folder, which ``spark.checkpoint.dir``
+    sets.  Only a local-mode session without one gets a fresh private folder;
+    a cluster session without one is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(found)
-        return found.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    path = tempfile.mkdtemp(prefix="fleetpulse-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return path
+    if not sc.getCheckpointDir():
+        found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        sc.setCheckpointDir(found or tempfile.mkdtemp(prefix="fleetpulse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
@@ -88,9 +88,6 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder under the shared folder for one run's
-    intermediate results."""
-    path = f"{shared_dir(spark)}/fleetpulse/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the shared folder for one run's
+    intermediate results.  The first write into it creates it."""
+    return f"{shared_dir(spark)}/fleetpulse/{job}/{uuid.uuid4().hex}"

@@ -10,10 +10,6 @@ from fleetpulse.session import build_session
 def spark():
     spark = build_session("local[*]", shuffle_partitions=8)
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="fleetpulse-test-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
     yield spark
 
 
