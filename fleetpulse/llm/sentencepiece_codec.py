@@ -63,6 +63,12 @@ class Pieces:
         self.sides = {self.ids[p]: (self._side(p, halves, 1), self._side(p, halves, 0))
                       for p in self.found.tolist()}
         self.beside: dict[int, bool] = {}
+        self.neighbours = {p[i:i + 2] for p in self.found.tolist() for i in range(len(p) - 1)}
+
+    def split(self, word: str) -> list[str]:
+        """Cut a word between characters that stand side by side in no piece."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that are merged last when ``piece`` is encoded; None
@@ -159,21 +165,24 @@ class Encoder:
     """Encodes texts and remembers the words that it has seen."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.known = pieces, {}
+        self.pieces, self.known, self.parts = pieces, {}, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
         split = [self.pieces.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = sorted(set().union(*split).difference(self.known))
+        for seen in (self.known, self.parts):
+            if len(seen) > REMEMBERED:
+                seen.clear()
+        cut = {word: self.pieces.split(word) for word in set().union(*split).difference(self.known)}
+        new = sorted(set().union(*cut.values()).difference(self.parts))
         first = size = 0
-        for i, word in enumerate(new, 1):
-            size += len(word) + 1
+        for i, part in enumerate(new, 1):
+            size += len(part) + 1
             if size > INDEXED or i == len(new):
-                part = new[first:i]
-                self.known.update(zip(part, self.pieces.encode_words(part)))
+                self.parts.update(zip(new[first:i], self.pieces.encode_words(new[first:i])))
                 first, size = i, 0
+        for word, parts in cut.items():
+            self.known[word] = b"".join(map(self.parts.__getitem__, parts))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
