@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.columns import schema_of
+from fleetpulse.llm.columns import fold_rows, schema_of, unfold_rows
 from fleetpulse.llm.hashing import LOWER, STEP, groups, text_bytes
 from fleetpulse.plans.storage import materialize
 from fleetpulse.session import scratch_dir
@@ -189,4 +189,5 @@ def sample(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
 def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that the sample keeps, with all their columns."""
     _, model, cut = sample(documents, labels, key, text)
-    return weigh(documents, model, key, text).where(F.col("draw") >= cut).select(*documents.columns)
+    kept = weigh(fold_rows(documents, key, text), model, "key", "text").where(F.col("draw") >= cut)
+    return unfold_rows(kept, documents.columns, text)

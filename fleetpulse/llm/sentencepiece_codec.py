@@ -26,8 +26,10 @@ END = "\0"
 #: Stands for a NUL character of a text; no valid text holds it.
 NUL = "\ud800"
 HIGHEST = "\U0010ffff"
-#: Characters indexed at once, and words whose encoding a worker remembers.
-INDEXED, REMEMBERED = 200_000, 400_000
+#: Characters indexed at once.
+INDEXED = 200_000
+#: What a worker remembers: encoded words, their parts, and pairs of pieces.
+WORDS, PARTS, PAIRS = 100_000, 250_000, 400_000
 
 
 class Pieces:
@@ -142,7 +144,7 @@ class Pieces:
                     if not fits:
                         continue
                 last[b] = right
-        if len(beside) > REMEMBERED:
+        if len(beside) > PAIRS:
             beside.clear()
         lengths, at, ids, out = self.lengths.tolist(), len(text) - 1, [], []
         while at > 0:
@@ -170,8 +172,8 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
         split = [self.pieces.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        for seen in (self.known, self.parts):
-            if len(seen) > REMEMBERED:
+        for seen, most in ((self.known, WORDS), (self.parts, PARTS)):
+            if len(seen) > most:
                 seen.clear()
         cut = {word: self.pieces.split(word) for word in set().union(*split).difference(self.known)}
         new = sorted(set().union(*cut.values()).difference(self.parts))

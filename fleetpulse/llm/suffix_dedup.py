@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.columns import schema_of
+from fleetpulse.llm.columns import fold_rows, schema_of, unfold_rows
 from fleetpulse.llm.hashing import STEP, SpanHash, groups, mix, text_bytes
 from fleetpulse.plans.storage import materialize
 from fleetpulse.session import scratch_dir
@@ -283,7 +283,7 @@ def cut(raw: bytes, spans: list[dict], whole_characters: bool = False) -> tuple[
 def with_spans(documents: DataFrame, key: str, text: str) -> DataFrame:
     """``documents`` with packed texts and the spans to remove from them."""
     spans = repeated_spans(documents, key, text).withColumnsRenamed({"doc": "_doc", "text_id": "_text_id"})
-    packed = pack_texts(documents.drop("text_id", "spans"), text)
+    packed = pack_texts(documents, text)
     return packed.join(spans, (F.col(key) == F.col("_doc")) & (F.col("text_id") == F.col("_text_id")),
                        "left").drop("_doc", "_text_id", "text_id")
 
@@ -316,8 +316,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if packed is None else cut(unpack_text(packed), spans or [], True)[0].decode()
-                     for packed, spans in zip(batch[text].to_pylist(), batch["spans"].to_pylist())]
-            batch = batch.select([n for n in batch.schema.names if n != "spans"])
-            yield batch.set_column(batch.schema.get_field_index(text), text, pa.array(texts, pa.string()))
+                     for packed, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch["row"]], ["text", "row"])
 
-    return with_spans(documents, key, text).mapInArrow(remove, schema_of(documents))
+    folded = fold_rows(documents, key, text)
+    cleaned = with_spans(folded, "key", "text").mapInArrow(remove, schema_of(folded.select("text", "row")))
+    return unfold_rows(cleaned, documents.columns, text)
