@@ -37,10 +37,15 @@ def _is_container(t: Column) -> Column:
 
 
 def _to_long(text: Column) -> Column:
-    """Numeric text to BIGINT, truncating toward zero; null if not numeric."""
-    exact = text.try_cast("bigint")
-    via_decimal = text.try_cast("decimal(38,6)").try_cast("bigint")
-    return F.coalesce(exact, via_decimal)
+    """Numeric text to BIGINT, truncating toward zero; null if not numeric.
+
+    The decimals of a plain number are cut off its text, so that none are
+    rounded; other forms, such as those with an exponent, are rare and go
+    through a decimal.
+    """
+    whole = F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.\d*)?\s*$", 1)
+    return F.coalesce(whole.try_cast("bigint"), text.try_cast("decimal(38,18)").try_cast("bigint"),
+                      text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def _parse(text: Column, fields: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
@@ -55,7 +60,7 @@ def _parse(text: Column, fields: Sequence[tuple[str, str, str]]) -> tuple[Column
 
 def _malformed(text: Column, parsed: Column, keys: Column) -> Column:
     return (text.isNull() | parsed.isNull() | parsed[_CORRUPT].isNotNull()
-            | keys.isNull() | ~F.ltrim(text).startswith("{"))
+            | keys.isNull() | ~text.rlike(r"^[ \t\r\n]*\{"))
 
 
 def _unknown(keys: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
@@ -86,47 +91,31 @@ def _any(cols: Sequence[Column]) -> Column:
     return out
 
 
-def decode_fields(text: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
-    """A struct of ``status`` plus one column per field, decoded from ``text``.
-
-    ``fields`` lists (wire key, column name, kind) with kind ``text`` or
-    ``long``.  As one expression the parse may run once per use; over a
-    table prefer :func:`decode_records`, which runs it once per record.
-    """
-    parsed, keys = _parse(text, fields)
-    texts = {name: parsed[key].cast("string") for key, name, _ in fields}
-    numbers = {name: _to_long(texts[name]) for _, name, kind in fields if kind == "long"}
-    bad = _any([_field_bad(kind, _json_type(parsed[key]), numbers.get(name))
-                for key, name, kind in fields])
-    status = _status(_malformed(text, parsed, keys), _unknown(keys, fields), bad)
-    values = {name: numbers.get(name, texts[name]) for _, name, _ in fields}
-    return F.struct(status.alias("status"),
-                    *[F.when(status == S.OK, values[name]).alias(name) for _, name, _ in fields])
-
-
 def decode_records(df: DataFrame, fields: Sequence[tuple[str, str, str]],
                    value_col: str = "value", keep: Sequence[str] = (),
                    keep_text: bool = False) -> DataFrame:
     """Decode the UTF-8 JSON in ``value_col`` of each record.
 
-    Returns ``keep`` columns, ``status``, one column per field and, with
-    ``keep_text``, ``value_text`` for the records that did not decode.  The
-    parse, the field types and the status are separate projections, which
-    the optimizer keeps apart because later steps read them several times:
-    each record is parsed and judged once.  It is all projection, inside the
-    scan's stage, with no shuffle.
+    ``fields`` lists (wire key, column name, kind) with kind ``text`` or
+    ``long``.  Returns ``keep`` columns, ``status``, one column per field and,
+    with ``keep_text``, ``value_text`` for the records that did not decode.
+
+    The parsed fields pass through ``inline``.  Filters on what is derived
+    from them, such as the status, can't be moved below it, where they would
+    parse the text once more for every mention.  So each record is parsed
+    once, inside the scan's stage, with no shuffle.
     """
     keep = list(keep)
     parsed, keys = _parse(F.col("_text"), fields)
-    a = df.select(*keep, F.col(value_col).cast("string").alias("_text")).select(
-        *keep, "_text", parsed.alias("_p"), keys.alias("_k"))
-    p, k = F.col("_p"), F.col("_k")
-    b = a.select(*keep, "_text",
-                 _malformed(F.col("_text"), p, k).alias("_malformed"),
-                 _unknown(k, fields).alias("_unknown"),
-                 *[_json_type(p[key]).alias(f"_t_{name}") for key, name, _ in fields],
-                 *[p[key].cast("string").alias(f"_s_{name}") for key, name, _ in fields])
-    c = b.select(*keep, "_text", "_malformed", "_unknown",
+    p = F.col("_p")
+    a = (df.select(*keep, F.col(value_col).cast("string").alias("_text"))
+         .select(*keep, "_text", parsed.alias("_p"), keys.alias("_k"))
+         .select(*keep, "_text", F.inline(F.array(F.struct(
+             _malformed(F.col("_text"), p, F.col("_k")).alias("_malformed"),
+             _unknown(F.col("_k"), fields).alias("_unknown"),
+             *[_json_type(p[key]).alias(f"_t_{name}") for key, name, _ in fields],
+             *[p[key].cast("string").alias(f"_s_{name}") for key, name, _ in fields])))))
+    c = a.select(*keep, "_text", "_malformed", "_unknown",
                  *[f"_t_{name}" for _, name, _ in fields],
                  *[(_to_long(F.col(f"_s_{name}")) if kind == "long" else F.col(f"_s_{name}")).alias(f"_v_{name}")
                    for _, name, kind in fields])

@@ -6,17 +6,19 @@ is emitted when its ``latest_event_ms`` is at least ``cooldown_ms`` after that
 of the last emitted one (a negative gap mutes); muted ones change nothing.
 This is a fold, not a ``lag``: the reference point is the last emission.
 
-To keep the fold small, each device's candidates are cut into segments: a
-candidate at least a cooldown after every earlier one (and after a saved
-state) is emitted whatever happened before, so a new segment starts there and
-each segment folds on its own with the built-in ``aggregate``.  A device has
-at most two candidates per slide of its time span, so the per-device window
-that finds the cuts is bounded by time, not by the data volume.
+Candidates are partitioned by device and sorted, and one pass over each
+partition carries a single value from row to row.  The cost is linear and no
+device's rows are gathered, so a device that is over the limit for months is
+no harder than many that are for minutes.  A device has at most two candidates
+per slide of its time span, whatever the data volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
@@ -34,33 +36,28 @@ def apply_cooldown(candidates: DataFrame, cooldown_ms: int | None = S.COOLDOWN_M
     if cooldown_ms is None:
         return candidates.withColumn("emitted", F.lit(True))
     cols = candidates.columns
-    c = candidates
-    if saved is not None:
-        c = c.join(saved.select(key, F.col(saved_col).alias("_seed")), key, "left")
+    if saved is None:
+        seeded = candidates.withColumn("_seed", F.lit(None).cast("bigint"))
     else:
-        c = c.withColumn("_seed", F.lit(None).cast("bigint"))
-    w = Window.partitionBy(key).orderBy(order)
-    before = F.max(latest).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    base = F.greatest(before, F.col("_seed"))
-    forced = base.isNull() | (F.col(latest) - base >= F.lit(cooldown_ms))
-    c = c.withColumn("_segment", F.sum(forced.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    row = F.struct(*[F.col(x) for x in [order] + [x for x in cols if x != order]])
-    seg = c.groupBy(key, "_segment").agg(
-        F.array_sort(F.collect_list(row)).alias("_rows"), F.first("_seed").alias("_seed"))
+        seeded = candidates.join(saved.select(key, F.col(saved_col).cast("bigint").alias("_seed")), key, "left")
 
-    def step(acc, x):
-        go = acc["last"].isNull() | (x[latest] - acc["last"] >= F.lit(cooldown_ms))
-        return F.struct(
-            F.when(go, x[latest]).otherwise(acc["last"]).alias("last"),
-            F.concat(acc["flags"], F.array(go)).alias("flags"))
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        device, last, started = None, None, False
+        for batch in batches:
+            emitted = []
+            for d, at, seed in zip(*(batch[c].to_pylist() for c in (key, latest, "_seed"))):
+                if not started or d != device:
+                    device, last, started = d, seed, True
+                go = last is None or (at is not None and at - last >= cooldown_ms)
+                if go:
+                    last = at
+                emitted.append(go)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in cols), pa.array(emitted, pa.bool_())], [*cols, "emitted"])
 
-    init = F.struct(F.col("_seed").cast("bigint").alias("last"),
-                    F.array().cast("array<boolean>").alias("flags"))
-    flags = F.aggregate("_rows", init, step)["flags"]
-    pairs = seg.select(F.explode(F.arrays_zip(F.col("_rows").alias("r"), flags.alias("e"))).alias("_p"))
-    return pairs.select("_p.r.*", F.col("_p.e").alias("emitted")).select(*cols, "emitted")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in candidates.dtypes)
+    return (seeded.repartition(key).sortWithinPartitions(key, order)
+            .mapInArrow(fold, f"{schema}, emitted boolean"))
 
 
 def last_emitted(emitted: DataFrame, key: str = "device_id", order: str = "window_start",

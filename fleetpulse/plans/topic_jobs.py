@@ -99,14 +99,16 @@ def alert_digest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_sink(spark: SparkSession, data_dir: str, topic_name: str = S.KEYED_TOPIC,
-               out_dir: str | None = None) -> DataFrame:
+               out_dir: str | None = None, format: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
     """Produce outbound key/value pairs to ``topic_name`` as bytes; pairs with a
-    null key or value are set aside in their own folder."""
+    null key or value are set aside in their own folder.  ``format`` and
+    ``options`` choose the sink, such as ``kafka`` with its servers."""
     run = run_dir(spark, "keyed_sink", out_dir)
     records, set_aside = sinks.keyed_records(table(spark, data_dir, "outbound_records"), topic_name)
     append(set_aside, f"{run}/set_aside")
     written = materialize(records, f"{scratch_dir(spark, 'keyed_sink')}/records")
-    append(written, f"{run}/sink")
+    sinks.write_records(written, f"{run}/sink", format=format, options=options)
     return written
 
 

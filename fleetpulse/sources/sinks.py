@@ -20,9 +20,14 @@ def write_alert_sink(alerts: DataFrame, path: str, payload_col: str = "payload",
                      mode: str = "append", format: str = "parquet",
                      options: dict[str, str] | None = None) -> None:
     """Append alert payloads as unkeyed values to a sink."""
-    w = alert_values(alerts, payload_col).write.mode(mode).format(format)
-    for k, v in (options or {}).items():
-        w = w.option(k, v)
+    write_records(alert_values(alerts, payload_col), path, mode, format, options)
+
+
+def write_records(records: DataFrame, path: str, mode: str = "append", format: str = "parquet",
+                  options: dict[str, str] | None = None) -> None:
+    """Append topic records (``value``, and ``key`` and ``topic`` if there) to a
+    folder, or with the format ``kafka`` to a broker that ``options`` name."""
+    w = records.write.mode(mode).format(format).options(**(options or {}))
     if format == "kafka":
         w.save()
     else:

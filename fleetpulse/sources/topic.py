@@ -22,13 +22,15 @@ def read_topic(spark: SparkSession, path: str, stream: bool = False,
     As a stream the schema is fixed up front (no inference) and new files are
     picked up as they land; progress lives in the query's checkpoint, so a
     restarted query resumes where it stopped without skipping records.
+    ``path`` may be a folder of part files or a single file.
     """
     if not stream:
         return spark.read.parquet(path)
     reader = spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    # A file stream refuses the plain path of a single file, but a pattern may match either.
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -83,13 +85,3 @@ def drop_copies(df: DataFrame) -> DataFrame:
     text forces a sort-based aggregate.
     """
     return df.distinct()
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored Parquet table."""
-    return spark.read.parquet(path)
-
-
-def dedup_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``seq`` of a readings table; rows sharing a seq are copies."""
-    return drop_copies(readings)

@@ -108,6 +108,18 @@ def latch_state_of_stream(spark: SparkSession, checkpoint: str) -> DataFrame:
                         "value.alert_sent")
 
 
+def start_to_topic(alerts: DataFrame, checkpoint: str, format: str = "kafka",
+                   options: dict[str, str] | None = None, available_now: bool = False) -> StreamingQuery:
+    """Start a stream of alerts into a topic, one unkeyed ``value`` per payload.
+
+    ``options`` are those of the sink: for ``kafka`` the servers and the topic,
+    for a file format the ``path``.
+    """
+    w = (alerts.select(F.col("payload").alias("value")).writeStream.format(format)
+         .options(**(options or {})).option("checkpointLocation", checkpoint).outputMode("append"))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 def start_to_files(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ``df`` into a Parquet file sink with its own checkpoint."""
@@ -140,9 +152,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
 
 def _source(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The stored raw topic as a file stream, plus a heartbeat folder of the run."""
-    data = (spark.readStream.schema(S.TOPIC_RECORD).format("parquet")
-            .option("pathGlobFilter", "speed_payloads.parquet").load(data_dir))
-    beats = topic.read_topic(spark, f"{run}/heartbeat", stream=True)
+    data = topic.read_topic(spark, f"{data_dir}/speed_payloads.parquet", stream=True)
+    beats =topic.read_topic(spark, f"{run}/heartbeat", stream=True)
     return data.unionByName(beats)
 
 
@@ -166,9 +177,8 @@ def topic_source_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     checkpoint and adds only records it has not read."""
     run = run_dir(spark, "topic_source_stream", out_dir)
     session = stream_session(spark, state_partitions)
-    data = (session.readStream.schema(S.TOPIC_RECORD).format("parquet")
-            .option("pathGlobFilter", "speed_payloads.parquet").load(data_dir))
-    records = topic.topic_records(topic.dedup_log_positions(data, watermark))
+    data = topic.read_topic(session, f"{data_dir}/speed_payloads.parquet", stream=True)
+    records =topic.topic_records(topic.dedup_log_positions(data, watermark))
     _run(session, {"records": records}, run)
     return spark.read.parquet(f"{run}/records")
 

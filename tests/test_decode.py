@@ -1,10 +1,9 @@
 """Decoding JSON speed and alert records by field name."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
-from fleetpulse.functions.json_records import decode_fields
+from fleetpulse.functions.json_records import decode_records
 
 # (payload, status, device_id, speed_kmph).  Made-up payloads for the test;
 # many are deliberately malformed or mistyped.
@@ -20,6 +19,10 @@ READING_CASES = [
     ('{"deviceId":"a","speedInKmph":120,"timestamp":1} tail', "ok", "a", 120),
     ('{\n  "timestamp": 1,\n  "speedInKmph": 120,\n  "deviceId": " A"\n}', "ok", " A", 120),
     ('{"deviceId":"a","speedInKmph":null,"timestamp":null}', "ok", "a", None),
+    ('{"deviceId":"a","speedInKmph":99.9999999,"timestamp":1}', "ok", "a", 99),
+    ('{"deviceId":"a","speedInKmph":-0.9999999,"timestamp":1}', "ok", "a", 0),
+    ('{"deviceId":"a","speedInKmph":"99.9999999999999999999","timestamp":1}', "ok", "a", 99),
+    ('\n\t{"deviceId":"a","speedInKmph":120,"timestamp":1}', "ok", "a", 120),
     ("", "malformed", None, None),
     (None, "malformed", None, None),
     ("null", "malformed", None, None),
@@ -39,8 +42,7 @@ READING_CASES = [
 
 def test_reading_decode_rules(spark):
     df = spark.createDataFrame([(i, p) for i, (p, *_) in enumerate(READING_CASES)], "i int, text string")
-    got = {r.i: r for r in df.select("i", decode_fields(F.col("text"), S.READING_FIELDS).alias("d"))
-           .select("i", "d.*").collect()}
+    got = {r.i: r for r in decode_records(df, S.READING_FIELDS, "text", keep=["i"]).collect()}
     for i, (payload, status, device, speed) in enumerate(READING_CASES):
         row = got[i]
         assert (row.status, row.device_id, row.speed_kmph) == (status, device, speed), payload
@@ -49,8 +51,7 @@ def test_reading_decode_rules(spark):
 def test_timestamp_is_typed(spark):
     df = spark.createDataFrame([('{"deviceId":"a","speedInKmph":1,"timestamp":"1715781422000"}',),
                                 ('{"deviceId":"a","speedInKmph":1,"timestamp":1715781422.9}',)], "text string")
-    got = [r.event_ms for r in df.select(decode_fields(F.col("text"), S.READING_FIELDS)["event_ms"]
-                                         .alias("event_ms")).collect()]
+    got = [r.event_ms for r in decode_records(df, S.READING_FIELDS, "text").collect()]
     assert got == [1715781422000, 1715781422]
 
 
@@ -65,7 +66,7 @@ def test_timestamp_is_typed(spark):
 ])
 def test_alert_decode_rules(spark, payload, status, device, message):
     df = spark.createDataFrame([(payload,)], "text string")
-    row = df.select(decode_fields(F.col("text"), S.ALERT_FIELDS).alias("d")).select("d.*").first()
+    row = decode_records(df, S.ALERT_FIELDS, "text").first()
     assert (row.status, row.device_id, row.message) == (status, device, message)
 
 
@@ -135,3 +136,12 @@ def test_decode_matches_python_rules(spark, data_root, folder):
         if got[(r.partition, r.offset)] != exp:
             mismatches.append((bytes(r.value or b"")[:120], got[(r.partition, r.offset)], exp))
     assert not mismatches, mismatches[:5]
+
+
+def test_each_record_is_parsed_once(spark, data_root):
+    """A filter by status must not parse the text again."""
+    from fleetpulse.plans import topic_jobs
+
+    for job in (topic_jobs.drop_null_records, topic_jobs.reject_summary, topic_jobs.approx_active_devices):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1, job.__name__
