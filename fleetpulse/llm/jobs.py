@@ -36,12 +36,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text."""
-    digest = F.xxhash64("text").alias("digest")
-    documents = table(spark, data_dir, "documents").select("doc_id", "text", digest)
-    encoded = sentencepiece_codec.encode_texts(documents, piece_model()).drop("text")
-    decoded = sentencepiece_codec.decode_tokens(encoded, piece_model())
-    return decoded.select("doc_id", "tokens", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"),
-                          (F.xxhash64("text") == F.col("digest")).alias("restored"))
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = sentencepiece_codec.encode_texts(documents, piece_model(), restored="restored")
+    return encoded.select("doc_id", "tokens", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "restored")
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

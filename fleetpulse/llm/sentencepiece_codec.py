@@ -29,7 +29,7 @@ HIGHEST = "\U0010ffff"
 #: Characters indexed at once.
 INDEXED = 200_000
 #: What a worker remembers: encoded words, their parts, and pairs of pieces.
-WORDS, PARTS, PAIRS = 100_000, 250_000, 400_000
+WORDS, PARTS, PAIRS = 400_000, 400_000, 500_000
 
 
 class Pieces:
@@ -194,11 +194,14 @@ def decode_ids(pieces: Pieces, ids: list[int]) -> str:
     return raw.decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_texts(documents: DataFrame, model_file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode_texts(documents: DataFrame, model_file: str, text: str = "text", tokens: str = "tokens",
+                 restored: str | None = None) -> DataFrame:
     """``documents`` with the ids of each text in a new column ``tokens``.
 
     The ids equal those of the model's own library.  Null gives null and an
-    empty text gives no ids.  A column named like ``tokens`` is replaced.
+    empty text gives no ids.  ``restored`` names one more column, which tells
+    whether the ids were found to decode to the text (null for null).  Columns
+    of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
@@ -212,10 +215,16 @@ def encode_texts(documents: DataFrame, model_file: str, text: str = "text", toke
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 column = pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, tokens])
-
-    source = documents.drop(tokens)
-    return source.mapInArrow(encode, schema_of(source, **{tokens: "array<int>"}))
+                columns = {tokens: column}
+                if restored:
+                    same = (None if t is None else decode_ids(shared.value, np.frombuffer(i, np.int32).tolist()) == t
+                            for t, i in zip(texts.to_pylist(), ids))
+                    columns[restored] = pa.array(same, pa.bool_())
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns.values()], [*part.schema.names, *columns])
+
+    more = {tokens: "array<int>"} | ({restored: "boolean"} if restored else {})
+    source = documents.drop(*more)
+    return source.mapInArrow(encode, schema_of(source, **more))
 
 
 def decode_tokens(encoded: DataFrame, model_file: str, tokens: str = "tokens", text: str = "text") -> DataFrame:

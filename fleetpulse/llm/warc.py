@@ -157,7 +157,9 @@ def read_archives(index: DataFrame, folder: str, payload: bool = True) -> DataFr
                 yield pa.RecordBatch.from_pylist([{n: r[n] for n in schema.names} for r in found], schema)
 
     split = F.floor(F.col("offset") / SPLIT_BYTES)
-    return (index.select("file", "offset", "length").repartition("file", split)
+    # A stated number, because the small rows of an index stand for much data and must not be merged into few tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.select("file", "offset", "length").repartition(tasks, "file", split)
             .sortWithinPartitions("file", "offset").mapInArrow(read, fields))
 
 
