@@ -24,7 +24,8 @@ WINDOW = 10
 #: Largest benchmark, in bytes of text, that one automaton is built for.
 MAX_BENCHMARK_BYTES = 256 << 20
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: A word of the original text, where ASCII letters may be in upper case.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: ASCII letters in lower case; every other ASCII character but digits ends a word.
 _NORMAL = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else
                 c + 32 if chr(c).isupper() else 32 for c in range(256))

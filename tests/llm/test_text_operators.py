@@ -125,7 +125,8 @@ def test_leaks_equal_brute_force(spark):
     items = [(1, prose(1, 30)), (2, prose(2, 10)), (3, "Only, four words HERE"), (4, None), (5, ""), (1, prose(1, 30)),
              (6, prose(1, 14))]
     texts = [prose(50, 9) + " ; " + prose(1, 30)[:n] + " " + prose(51, 5) for n in range(0, 120, 17)]
-    texts += [prose(2, 10).upper() + "--only\tfour words here", "é only four words here", *ODD]
+    texts += [prose(2, 10).upper() + "--only\tfour words here", "é only four words here",
+              "SOME WORDS: ONLY FOUR Words Here AND MORE", *ODD]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     windows = {}
     for item, text in items:
@@ -140,7 +141,7 @@ def test_leaks_equal_brute_force(spark):
                     hit.update(range(i, i + len(window)))
                     found |= ids
         assert (r.n_words, r.n_hit, r["items"]) == (len(w), len(hit), sorted(found)), texts[r.doc_id]
-        assert sum(len(words(texts[r.doc_id][s.start:s.end])) for s in r.spans) == len(hit)
+        assert [x for s in r.spans for x in words(texts[r.doc_id][s.start:s.end])] == [w[i] for i in sorted(hit)]
 
 
 def test_languages_of_held_out_documents(spark, sf001):
