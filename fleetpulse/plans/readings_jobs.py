@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
 from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
-from fleetpulse.plans.storage import (append, materialize, read_current, read_if_exists, table,
-                                      upsert)
+from fleetpulse.plans.delivery import deliver_once
+from fleetpulse.plans.storage import append, append_new, materialize, read_current, table, upsert
 from fleetpulse.session import run_dir, scratch_dir
-from fleetpulse.sources.sinks import write_alert_sink
 from fleetpulse.sources.topic import drop_copies
 
 ALERT_COLS = ["seq", "device_id", "speed_kmph", "event_ms", "message"]
@@ -132,17 +131,34 @@ def stale_reading_report(spark: SparkSession, data_dir: str, max_age_ms: int = S
 def instant_alert_resume(spark: SparkSession, data_dir: str, limit: int = S.SPEED_LIMIT,
                          out_dir: str | None = None) -> DataFrame:
     """Resume instant alerts from the saved latch, and save the updated latch
-    to ``latch_states`` in ``out_dir``."""
+    to ``latch_states`` in ``out_dir``.
+
+    A further run into the same ``out_dir`` starts from the latch saved there
+    and returns the alerts of the readings that came since.
+    """
+    run = run_dir(spark, "instant_alert_resume", out_dir)
     r = readings(spark, data_dir)
     saved = table(spark, data_dir, "latch_states")
-    alerts = latch.latched_breaches(r, limit, saved_state=saved).select(*ALERT_COLS)
-    run = run_dir(spark, "instant_alert_resume", out_dir)
+    start, pending = _since_saved(saved, read_current(spark, f"{run}/latch_states", ["device_id"]), r)
+    alerts = latch.latched_breaches(pending, limit, saved_state=start).select(*ALERT_COLS)
     result = materialize(alerts, f"{scratch_dir(spark, 'instant_alert_resume')}/alerts")
-    append(result, f"{run}/alerts")
+    append_new(result, f"{run}/alerts", ["seq"])
     upsert_latch_state(spark, saved, r, f"{run}/latch_states", limit)
     return result
 
 
+def _since_saved(seed: DataFrame, current: DataFrame | None,
+                 new_readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latch state to go on from, and the usable readings not yet applied to it."""
+    usable = filters.usable_readings(new_readings)
+    if current is None:
+        return seed.withColumn("applied_seq", F.lit(None).cast("bigint")), usable
+    pending = (usable.join(current.select("device_id", "applied_seq"), "device_id", "left")
+               .where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq")))
+               .drop("applied_seq"))
+    return current, pending
+
+
 def upsert_latch_state(spark: SparkSession, seed: DataFrame, new_readings: DataFrame,
                        state_path: str, limit: int = S.SPEED_LIMIT) -> DataFrame:
     """Upsert the latch state table at ``state_path`` with ``new_readings``;
@@ -153,14 +169,9 @@ def upsert_latch_state(spark: SparkSession, seed: DataFrame, new_readings: DataF
     nothing.  The table is an append-only log (see ``storage.upsert``).
     """
     current = read_current(spark, state_path, ["device_id"])
-    start = current if current is not None else seed.withColumn(
-        "applied_seq", F.lit(None).cast("bigint"))
-    usable = filters.usable_readings(new_readings)
-    pending = (usable.join(start.select("device_id", "applied_seq"), "device_id", "left")
-               .where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq")))
-               .drop("applied_seq"))
+    start, pending = _since_saved(seed, current, new_readings)
     merged = latch.merge_latch_state(start.drop("applied_seq"), pending, limit)
-    applied = usable.groupBy("device_id").agg(F.max("seq").alias("_max_seq"))
+    applied = pending.groupBy("device_id").agg(F.max("seq").alias("_max_seq"))
     prior = start.select("device_id", F.col("applied_seq").alias("_prior"))
     state = (merged.join(applied, "device_id", "left").join(prior, "device_id", "left")
              .withColumn("applied_seq", F.greatest("_max_seq", "_prior"))
@@ -181,20 +192,21 @@ def latch_state_merge(spark: SparkSession, data_dir: str, limit: int = S.SPEED_L
 
 def alert_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        limit: int = S.SPEED_LIMIT) -> DataFrame:
-    """Merge instant alerts into an alert table keyed by seq; reruns add
-    nothing twice."""
-    run = run_dir(spark, "alert_table_upsert", out_dir)
-    merge_alerts(spark, latched_breaches(spark, data_dir, limit), f"{run}/alerts")
-    return spark.read.parquet(f"{run}/alerts")
-
+    """Merge instant alerts into an alert table keyed by seq.
 
-def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str, key: str = "seq") -> None:
-    """Insert the alerts whose ``key`` the table at ``path`` lacks (append only)."""
-    current = read_if_exists(spark, path)
-    new = drop_copies(alerts)
+    Reruns add nothing twice.  An alert is retired when its reading no longer
+    raises one, as when earlier readings of the device arrive after it.
+    """
+    path = f"{run_dir(spark, 'alert_table_upsert', out_dir)}/alerts"
+    current = read_current(spark, path, ["seq"])
+    rows = latched_breaches(spark, data_dir, limit).withColumn("holds", F.lit(True))
     if current is not None:
-        new = new.join(current.select(key), key, "left_anti")
-    new.write.mode("append").parquet(path)
+        rows = materialize(rows, f"{scratch_dir(spark, 'alert_table_upsert')}/alerts")
+        retired = (current.where("holds").join(rows, "seq", "left_anti")
+                   .join(readings(spark, data_dir), "seq", "left_semi").withColumn("holds", F.lit(False)))
+        rows = rows.unionByName(retired)
+    upsert(spark, path, rows, current, f"{scratch_dir(spark, 'alert_table_upsert')}/changed")
+    return read_current(spark, path, ["seq"]).where("holds").select(*ALERT_COLS)
 
 
 def keyed_alert_export(spark: SparkSession, data_dir: str, topic: str = S.KEYED_TOPIC,
@@ -213,14 +225,14 @@ def keyed_alert_export(spark: SparkSession, data_dir: str, topic: str = S.KEYED_
 
 
 def alert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append instant alert payloads as unkeyed values to a sink folder."""
+    """Append instant alert payloads as unkeyed values to a sink folder, each
+    alert once however often the job runs."""
     alerts = latch.latched_breaches(readings(spark, data_dir)).withColumn(
         "payload", alert_payload(F.col("device_id"), F.col("message")))
     run = run_dir(spark, "alert_sink", out_dir)
-    written = materialize(alerts.select(F.col("payload").alias("value")),
-                          f"{scratch_dir(spark, 'alert_sink')}/values")
-    write_alert_sink(written, f"{run}/sink", payload_col="value")
-    return written
+    written = materialize(alerts.select("seq", "payload"), f"{scratch_dir(spark, 'alert_sink')}/alerts")
+    deliver_once(written, run, "sink", ["seq"])
+    return written.select(F.col("payload").alias("value"))
 
 
 # -- windows and the cooldown -----------------------------------------------
@@ -281,11 +293,16 @@ def alert_suppression_report(spark: SparkSession, data_dir: str,
     return reports.suppression_report(alert_cooldown(spark, data_dir, cooldown_ms))
 
 
+def _saved_cooldown(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The cooldown state that an earlier run left at ``path``, else the given table."""
+    current = read_current(spark, path, ["device_id"])
+    return table(spark, data_dir, "cooldown_states") if current is None else current
+
+
 def _resumed_average(spark: SparkSession, data_dir: str, cooldown_ms: int,
-                     limit: float) -> DataFrame:
+                     limit: float, saved: DataFrame) -> DataFrame:
     cand = _device_candidates(spark, data_dir, limit).select(
         "device_id", "window_start", "mean_kmph", "latest_event_ms")
-    saved = table(spark, data_dir, "cooldown_states")
     cooled = cooldown.apply_cooldown(cand, cooldown_ms, saved=saved)
     return cooled.where("emitted").select(
         "device_id", "window_start", "mean_kmph", "latest_event_ms",
@@ -295,12 +312,14 @@ def _resumed_average(spark: SparkSession, data_dir: str, cooldown_ms: int,
 def average_alert_resume(spark: SparkSession, data_dir: str, cooldown_ms: int = S.COOLDOWN_MS,
                          limit: float = S.SPEED_LIMIT, out_dir: str | None = None) -> DataFrame:
     """Resume per-device average alerts from the saved cooldown state, and
-    save the updated state."""
+    save the updated state.  A further run into the same ``out_dir`` goes on
+    from the state saved there."""
     run = run_dir(spark, "average_alert_resume", out_dir)
     scratch = scratch_dir(spark, "average_alert_resume")
-    emitted = materialize(_resumed_average(spark, data_dir, cooldown_ms, limit), f"{scratch}/alerts")
-    append(emitted, f"{run}/alerts")
-    _upsert_cooldown(spark, table(spark, data_dir, "cooldown_states"), emitted,
+    saved = _saved_cooldown(spark, data_dir, f"{run}/cooldown_states")
+    emitted = materialize(_resumed_average(spark, data_dir, cooldown_ms, limit, saved), f"{scratch}/alerts")
+    append_new(emitted, f"{run}/alerts", ["device_id", "window_start"])
+    _upsert_cooldown(spark, saved, emitted,
                      f"{run}/cooldown_states", f"{scratch}/changed")
     return emitted
 
@@ -317,8 +336,8 @@ def cooldown_state_merge(spark: SparkSession, data_dir: str, cooldown_ms: int =
                          limit: float = S.SPEED_LIMIT, out_dir: str | None = None) -> DataFrame:
     """Upsert the saved cooldown state with each device's last emitted alert."""
     run = run_dir(spark, "cooldown_state_merge", out_dir)
-    emitted = _resumed_average(spark, data_dir, cooldown_ms, limit)
-    saved = table(spark, data_dir, "cooldown_states")
+    saved = _saved_cooldown(spark, data_dir, f"{run}/cooldown_states")
+    emitted = _resumed_average(spark, data_dir, cooldown_ms, limit, saved)
     return _upsert_cooldown(spark, saved, emitted, f"{run}/cooldown_states",
                             f"{scratch_dir(spark, 'cooldown_state_merge')}/changed")
 

@@ -55,6 +55,13 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks, so
+    that a rerun, also after a stop half way, adds no row twice."""
+    held = read_if_exists(df.sparkSession, path)
+    append(df if held is None else df.join(held.select(*key), list(key), "left_anti").select(*df.columns), path)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet."""
     try:

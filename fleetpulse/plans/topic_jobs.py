@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload, utc_day, utc_hour
 from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
-from fleetpulse.plans.storage import append, materialize, read_days, spread, table, write_days
+from fleetpulse.plans.delivery import deliver_once
+from fleetpulse.plans.storage import append, append_new, materialize, read_days, spread, table, write_days
 from fleetpulse.session import run_dir, scratch_dir
 from fleetpulse.sources import sinks, topic
 
@@ -74,7 +75,7 @@ def rejected_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = run_dir(spark, "rejected_payloads", out_dir)
     rej = decode.rejected(decode.decode_readings(speed_records(spark, data_dir)))
     found = materialize(topic.drop_copies(rej), f"{scratch_dir(spark, 'rejected_payloads')}/rejected")
-    sinks.write_quarantine(found, f"{run}/quarantine")
+    append_new(found, f"{run}/quarantine", S.LOG_POSITION)
     return found
 
 
@@ -141,7 +142,7 @@ def _decode_once(spark: SparkSession, data_dir: str, run: str, scratch: str) ->
     """Decode the raw topic once into the run's scratch folder and
     quarantine the records that did not decode."""
     decoded = materialize(decode.decode_readings(speed_records(spark, data_dir)), f"{scratch}/decoded")
-    sinks.write_quarantine(topic.drop_copies(decode.rejected(decoded)), f"{run}/quarantine")
+    append_new(topic.drop_copies(decode.rejected(decoded)), f"{run}/quarantine", S.LOG_POSITION)
     return decoded
 
 
@@ -152,7 +153,7 @@ def instant_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     scratch = scratch_dir(spark, "instant_alert_job")
     decoded = _decode_once(spark, data_dir, run, scratch)
     alerts = materialize(instant_alerts(decoded, limit).select(*INSTANT_COLS), f"{scratch}/alerts")
-    sinks.write_alert_sink(alerts, f"{run}/instant_sink")
+    deliver_once(alerts, run, "instant_sink", S.LOG_POSITION)
     return alerts
 
 
@@ -162,7 +163,7 @@ def _average_job(spark: SparkSession, data_dir: str, scope: str, job: str,
     scratch = scratch_dir(spark, job)
     decoded = _decode_once(spark, data_dir, run, scratch)
     alerts = materialize(average_alerts(decoded, scope, **kw), f"{scratch}/alerts")
-    sinks.write_alert_sink(alerts, f"{run}/average_sink")
+    deliver_once(alerts, run, "average_sink", ["window_start", "device_id"])
     return alerts
 
 
@@ -187,8 +188,8 @@ def dual_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     decoded = _decode_once(spark, data_dir, run, scratch)
     instant = materialize(instant_alerts(decoded).select(*INSTANT_COLS), f"{scratch}/instant_alerts")
     average = materialize(average_alerts(decoded, "fleet"), f"{scratch}/average_alerts")
-    sinks.write_alert_sink(instant, f"{run}/instant_sink")
-    sinks.write_alert_sink(average, f"{run}/average_sink")
+    deliver_once(instant, run, "instant_sink", S.LOG_POSITION)
+    deliver_once(average, run, "average_sink", ["window_start", "device_id"])
     return (instant.select(F.lit("instant").alias("kind"), "device_id", "payload")
             .unionByName(average.select(F.lit("average").alias("kind"), "device_id", "payload")))
 

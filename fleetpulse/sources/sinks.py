@@ -1,4 +1,4 @@
-"""Sinks: topic-shaped folders, keyed records, quarantine and day folders.
+"""Sinks for topic records.
 
 File sinks stand in for topic producers where no broker is at hand; the
 ``format`` argument takes ``kafka`` (with its options) on a cluster that has
@@ -11,18 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def alert_values(alerts: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Unkeyed topic values: one ``value`` row per alert payload."""
-    return alerts.select(F.col(payload_col).alias("value"))
-
-
-def write_alert_sink(alerts: DataFrame, path: str, payload_col: str = "payload",
-                     mode: str = "append", format: str = "parquet",
-                     options: dict[str, str] | None = None) -> None:
-    """Append alert payloads as unkeyed values to a sink."""
-    write_records(alert_values(alerts, payload_col), path, mode, format, options)
-
-
 def write_records(records: DataFrame, path: str, mode: str = "append", format: str = "parquet",
                   options: dict[str, str] | None = None) -> None:
     """Append topic records (``value``, and ``key`` and ``topic`` if there) to a
@@ -50,8 +38,3 @@ def keyed_records(pairs: DataFrame, topic: str, key_col: str = "key",
     )
     set_aside = pairs.where(~usable)
     return records, set_aside
-
-
-def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:
-    """Write undecodable records with their reason to a quarantine folder."""
-    rejected.write.mode(mode).parquet(path)

@@ -169,6 +169,15 @@ def _prime(spark: SparkSession, run: str) -> None:
     write_heartbeat(spark, f"{run}/heartbeat", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
 
 
+def _closing_time(spark: SparkSession, data_dir: str, watermark: str) -> dt.datetime | None:
+    """The earliest broker time that closes every window of the stored records,
+    so that as few later records as possible count as late."""
+    last = F.max("timestamp")
+    for span in (watermark, S.WINDOW_SIZE, "1 second"):
+        last = last + F.expr(f"INTERVAL {span}")
+    return spark.read.parquet(f"{data_dir}/speed_payloads.parquet").agg(last).first()[0]
+
+
 def topic_source_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         watermark: str = DEFAULT_WATERMARK,
                         state_partitions: int | None = None) -> DataFrame:
@@ -206,10 +215,10 @@ def _average_stream(spark: SparkSession, data_dir: str, scope: str, job: str,
     plans = {"quarantine": quarantine_stream(src),
              "alerts": average_alert_stream_plan(src, scope)}
     _run(session, plans, run)
-    # Every record is read: one heartbeat far past the data closes the last windows.
-    last = spark.read.parquet(f"{data_dir}/speed_payloads.parquet").agg(F.max("timestamp")).first()[0]
-    if last is not None:
-        write_heartbeat(session, f"{run}/heartbeat", last + dt.timedelta(days=1))
+    # Every record is read: one heartbeat closes the last windows.
+    end = _closing_time(spark, data_dir, DEFAULT_WATERMARK)
+    if end is not None:
+        write_heartbeat(session, f"{run}/heartbeat", end)
         _run(session, {"alerts": average_alert_stream_plan(src, scope)}, run)
     return spark.read.parquet(f"{run}/alerts").select(
         "window_start", "window_end", "device_id", "mean_kmph", "latest_event_ms", "payload")
@@ -304,9 +313,9 @@ def dual_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     stage_one()
     stage_two(("quarantine", "instant_sink", "average_sink"))
-    last = spark.read.parquet(f"{data_dir}/speed_payloads.parquet").agg(F.max("timestamp")).first()[0]
-    if last is not None:
-        write_heartbeat(session, f"{run}/heartbeat", last + dt.timedelta(days=1))
+    end = _closing_time(spark, data_dir, watermark)
+    if end is not None:
+        write_heartbeat(session, f"{run}/heartbeat", end)
         stage_one()
         stage_two(("average_sink",))
     instant = spark.read.parquet(f"{run}/instant_sink")
