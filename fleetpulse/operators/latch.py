@@ -8,18 +8,18 @@ per spell that the latch was meant to give.
 
 ``latched_breaches`` needs no ordered scan at all: with ``f`` the device's
 first breach and ``g`` its first non-breach after ``f``, the alerts are ``f``
-and every breach after ``g``.  Both are per-device minimums, computed with
-partial aggregation and joined back, so a hot device is split across tasks
-like any other (the joins are broadcast when the per-device side is small,
-and AQE splits skewed partitions otherwise).  Spells need the previous row,
-which runs as a bucketed two-level scan (see ``ordered``).
+and every breach after ``g``.  Both are minimums.  They are taken per device
+and block of the arrival order, then over a device's few blocks, and readings
+look them up by device and block, so a device that holds a large share of all
+readings is dealt over many tasks.  Spells need the previous row, which runs
+as a bucketed two-level scan (see ``ordered``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
@@ -32,6 +32,9 @@ HOUR_MS = 3_600_000
 #: Rows per (device, bucket) above which a bucket is cut into time slices.
 BUCKET_ROWS = 2_000_000
 
+#: Sequence numbers of one block, and so the most readings that a device has in it.
+BLOCK_SEQS = 1 << 24
+
 
 def order_key(order: Sequence[str]) -> Column:
     """One sortable column for a list of order columns."""
@@ -40,6 +43,14 @@ def order_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def order_block(readings: DataFrame, column: str) -> Column:
+    """The block of the arrival order that a reading is in: an hour, or a span
+    of sequence numbers."""
+    if dict(readings.dtypes)[column].startswith("timestamp"):
+        return ordered.time_bucket(F.col(column), HOUR_MS)
+    return F.floor(F.col(column) / F.lit(BLOCK_SEQS))
+
+
 def _prepare(readings: DataFrame, key: str, speed: str, order: Sequence[str],
              limit: int) -> DataFrame:
     return (usable_readings(readings, key, speed)
@@ -60,26 +71,28 @@ def latched_breaches(readings: DataFrame, limit: int = S.SPEED_LIMIT,
     devices from a saved latch: ``alert_sent`` false alerts on every breach;
     true mutes breaches until the device's first non-breach.
     """
-    r = _prepare(readings, key, speed, order, limit)
-    firsts = r.where("_breach").groupBy(key).agg(F.min("_o").alias("_f"))
+    r = _prepare(readings, key, speed, order, limit).withColumn("_block", order_block(readings, order[0]))
+    device, block = Window.partitionBy(key), [key, "_block"]
+    firsts = (r.groupBy(*block).agg(F.min(F.when(F.col("_breach"), F.col("_o"))).alias("_f"))
+              .withColumn("_f", F.min("_f").over(device)))
     if saved_state is not None:
-        saved = saved_state.select(key, F.col("alert_sent").alias("_sent"))
-        devices = firsts.join(saved, key, "full")
+        firsts = firsts.join(saved_state.select(key, F.col("alert_sent").alias("_sent")), key, "left")
     else:
-        devices = firsts.withColumn("_sent", F.lit(None).cast("boolean"))
-    rd = r.join(devices, key)
+        firsts = firsts.withColumn("_sent", F.lit(None).cast("boolean"))
     unsaved = F.col("_sent").isNull()
     # The mute ends at the first non-breach after the mute began: after the
     # first breach for a fresh device, from the start for a saved muted one.
     ends_mute = (~F.col("_breach")) & ((unsaved & (F.col("_o") > F.col("_f")))
                                        | F.coalesce(F.col("_sent"), F.lit(False)))
-    recoveries = rd.where(ends_mute).groupBy(key).agg(F.min("_o").alias("_g"))
+    latches = (r.select(*block, "_o", "_breach").join(firsts.where("_f is not null"), block)
+               .groupBy(*block, "_f", "_sent").agg(F.min(F.when(ends_mute, F.col("_o"))).alias("_g"))
+               .withColumn("_g", F.min("_g").over(device)))
     after_recovery = F.col("_g").isNotNull() & (F.col("_o") > F.col("_g"))
-    alerts = (rd.where("_breach").join(recoveries, key, "left")
+    alerts = (r.where("_breach").join(latches, block)
               .where(F.when(unsaved, (F.col("_o") == F.col("_f")) | after_recovery)
                      .when(~F.col("_sent"), F.lit(True))
                      .otherwise(after_recovery)))
-    out = alerts.drop("_o", "_breach", "_f", "_sent", "_g")
+    out = alerts.select(*readings.columns)
     if unique:
         # Rows sharing ``unique`` are whole copies; see sources.topic.drop_copies.
         out = out.distinct()
@@ -147,17 +160,16 @@ def device_alert_state(readings: DataFrame, limit: int = S.SPEED_LIMIT,
     slowed below the limit since that breach.  ``order`` (default ``seq``)
     gives arrival order."""
     r = _prepare(readings, key, speed, list(order or [seq]), limit)
-    firsts = r.where("_breach").groupBy(key).agg(
-        F.min("_o").alias("_f"),
-        F.min_by(event_col, "_o").alias("first_breach_ms"),
-        F.min_by(speed, "_o").alias("_first_speed"))
-    recovered = (r.where(~F.col("_breach")).join(firsts.select(key, "_f"), key)
-                 .where(F.col("_o") > F.col("_f")).select(key).distinct()
-                 .withColumn("_recovered", F.lit(True)))
-    return (firsts.join(recovered, key, "left").select(
+    breach = F.when(F.col("_breach"), F.col("_o"))
+    devices = r.groupBy(key).agg(
+        F.min(breach).alias("_f"),
+        F.min_by(event_col, breach).alias("first_breach_ms"),
+        F.min_by(speed, breach).alias("_first_speed"),
+        F.max(F.when(~F.col("_breach"), F.col("_o"))).alias("_slow"))
+    return devices.where("_f is not null").select(
         key, "first_breach_ms",
         F.array(F.col("_first_speed")).alias("speed_values"),
-        F.col("_recovered").isNull().alias("alert_sent")))
+        (~F.coalesce(F.col("_slow") > F.col("_f"), F.lit(False))).alias("alert_sent"))
 
 
 def merge_latch_state(saved: DataFrame, readings: DataFrame, limit: int = S.SPEED_LIMIT,

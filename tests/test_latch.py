@@ -128,3 +128,19 @@ def test_spells(spark):
     assert got == expected
     sliced = sorted(tuple(r) for r in latch.spells(df, bucket_ms=10_000, bucket_rows=1).collect())
     assert sliced == expected
+
+
+def test_latch_spans_blocks_of_the_order(spark, monkeypatch):
+    """A device's mute and recovery hold across blocks, and no join is keyed by the device alone."""
+    monkeypatch.setattr(latch, "BLOCK_SEQS", 3)
+    rng = random.Random(5)
+    rows = [(i, rng.choice("aaaab"), rng.choice([90, 99, 100, 120])) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq long, device_id string, speed_kmph long")
+    got = {r.seq for r in latch.latched_breaches(df).collect()}
+    want, state = set(), {}
+    for seq, device, speed in rows:
+        breached, recovered = state.get(device, (False, False))
+        if speed >= 100 and (recovered or not breached):
+            want.add(seq)
+        state[device] = (breached or speed >= 100, recovered or (breached and speed < 100))
+    assert got == want

@@ -25,6 +25,15 @@ TOPIC_QUERIES = ["topic_source", "decode_readings", "drop_null_records", "reject
                  "producer_retry_report", "alert_redelivery_report"]
 
 
+#: The cooldown's fold goes from row to row, which no built-in function does in
+#: linear time, so these plans have Arrow passes, and no other Python.
+COOLDOWN = ["alert_cooldown", "alert_suppression_report"]
+
+
+def _python_nodes(plan, but=()) -> list[str]:
+    return [n for n in PYTHON_NODES if n in plan and n not in but]
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -36,16 +45,17 @@ def _plan(df) -> str:
 def test_table_query_plan(spark, sf001, name):
     module = readings_jobs if name in READINGS_QUERIES else topic_jobs
     plan = _plan(getattr(module, name)(spark, sf001))
-    assert not [n for n in PYTHON_NODES if n in plan], plan
+    assert not _python_nodes(plan, ["MapInArrow"] if name in COOLDOWN else ()), plan
     assert "SinglePartition" not in plan, plan
 
 
 def test_alert_job_plans(spark, sf001):
     decoded = decode.decode_readings(topic_jobs.speed_records(spark, sf001))
-    for df in (topic_jobs.instant_alerts(decoded), topic_jobs.average_alerts(decoded, "fleet"),
-               topic_jobs.average_alerts(decoded, "device")):
+    for df, python in ((topic_jobs.instant_alerts(decoded), ()),
+                       (topic_jobs.average_alerts(decoded, "fleet"), ["MapInArrow"]),
+                       (topic_jobs.average_alerts(decoded, "device"), ["MapInArrow"])):
         plan = _plan(df)
-        assert not [n for n in PYTHON_NODES if n in plan], plan
+        assert not _python_nodes(plan, python), plan
         assert "SinglePartition" not in plan, plan
 
 
