@@ -10,12 +10,14 @@ dropped, so the de-duplicating shuffle carries only the rows a job needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
-from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
+from fleetpulse.operators import cooldown, decode, filters, gaps, latch, reports, sketches, windows
 from fleetpulse.plans.delivery import deliver_once
 from fleetpulse.plans.storage import append, append_new, materialize, read_current, table, upsert
 from fleetpulse.session import run_dir, scratch_dir
@@ -390,3 +392,36 @@ def alert_delivery_reconcile(spark: SparkSession, data_dir: str,
                 F.sum("e").alias("expected"), F.sum("n").alias("landed"),
                 F.sum(F.greatest(F.col("e") - F.col("n"), F.lit(0))).alias("missing"),
                 F.sum(F.greatest(F.col("n") - F.col("e"), F.lit(0))).alias("extra")))
+
+
+# -- fleet reports ----------------------------------------------------------
+
+def trip_summary(spark: SparkSession, data_dir: str, gap_ms: int = 300_000) -> DataFrame:
+    """Each device's trips by its own clock, with speeds and breaches."""
+    return gaps.trips(_usable(spark, data_dir), gap_ms)
+
+
+def limit_impact_report(spark: SparkSession, data_dir: str,
+                        limits: Sequence[int] = (80, 90, 100, 110, 120, 130)) -> DataFrame:
+    """Alerts and alerted devices that each candidate speed limit would give.
+
+    All limits share one pass: a device under one limit is a key of its own for
+    the latch and the cooldown.
+    """
+    each = F.explode(F.array(*[F.lit(x).cast("long") for x in limits]))
+    key = F.struct("device_id", "limit_kmph").alias("key")
+    over = (F.col("speed_kmph") >= F.col("limit_kmph")).cast("long").alias("over")
+    judged = (filters.usable_readings(readings(spark, data_dir)).select("seq", "device_id", "speed_kmph", each.alias("limit_kmph"))
+              .select("seq", key, over))
+    instant = latch.latched_breaches(judged, limit=1, key="key", speed="over").select("key", F.lit("instant").alias("kind"))
+    windows_over = (_device_candidates(spark, data_dir, min(limits))
+                    .select("device_id", "window_start", "latest_event_ms", "mean_kmph", each.alias("limit_kmph"))
+                    .where("mean_kmph > limit_kmph").select(key, "window_start", "latest_event_ms"))
+    average = (cooldown.apply_cooldown(windows_over, key="key").where("emitted")
+               .select("key", F.lit("average").alias("kind")))
+    counts = (instant.unionByName(average).groupBy("key", "kind").count()
+              .groupBy(F.col("key.limit_kmph").alias("limit_kmph"), "kind")
+              .agg(F.sum("count").alias("alerts"), F.count("*").alias("devices")))
+    rows = spark.createDataFrame([(x, kind) for x in limits for kind in ("instant", "average")],
+                                 "limit_kmph long, kind string")
+    return rows.join(counts, ["limit_kmph", "kind"], "left").fillna(0, ["alerts", "devices"])

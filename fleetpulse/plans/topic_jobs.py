@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload, utc_day, utc_hour
-from fleetpulse.operators import cooldown, decode, filters, latch, reports, sketches, windows
+from fleetpulse.operators import cooldown, decode, filters, gaps, latch, reports, sketches, windows
 from fleetpulse.plans.delivery import deliver_once
 from fleetpulse.plans.storage import append, append_new, materialize, read_days, spread, table, write_days
 from fleetpulse.session import run_dir, scratch_dir
@@ -280,3 +280,14 @@ def alert_redelivery_report(spark: SparkSession, data_dir: str, gap_ms: int = 60
     return (marked.groupBy(utc_day(F.col("timestamp")).alias("day"), "topic", "device_id")
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count(F.when(F.col("_again"), 1)).alias("redelivered")))
+
+
+def topic_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log positions that neither dump of the raw speed topic holds, and when
+    they were lost.  Lost readings change later alerts, since the latch and the
+    windows depend on every reading."""
+    dumps = [table(spark, data_dir, name).select(*S.LOG_POSITION, "timestamp", F.lit(i).alias("dump"))
+             for i, name in enumerate(("speed_payloads", "speed_payloads_next"))]
+    records = (dumps[0].unionByName(dumps[1]).groupBy(*S.LOG_POSITION)
+               .agg(F.min(F.struct("dump", "timestamp"))["timestamp"].alias("timestamp")))
+    return gaps.missing_positions(records)

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["speed_payloads", "readings", "latch_states", "cooldown_states", "alert_feed",
-          "outbound_records"]
+          "outbound_records", "speed_payloads_next"]
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "fleetpulse" / "plans" / "sql"
 
