@@ -8,8 +8,10 @@ Jaccard similarity.  Throwing about ``k log k`` darts at the whole document
 costs far less than hashing every shingle ``k`` times.
 
 Signatures are compared in bands.  Each band sorts the documents by its part of
-the signature, so that similar ones become neighbours; only neighbours are
-linked, and every link is checked on the texts themselves.
+the signature, so that similar ones become neighbours.  Neighbours are linked
+first, which joins most groups with few comparisons.  Then all documents that
+share a band's value and are not yet in one group are compared with each other.
+Every link is checked on the texts themselves.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ BANDS, ROWS = 24, 6
 #: bits below which they are discarded: 4 standard deviations under what a
 #: similarity of ``LEAST`` gives.
 SKETCH_BITS, LEAST_EQUAL = 128, 0.79
+#: Documents of one band value that a task compares with as many others; more
+#: are cut into blocks.
+BLOCK = 256
 
 
 def elements(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +104,23 @@ def same_texts(documents: DataFrame, key: str, text: str) -> DataFrame:
     return source.mapInArrow(sign, "key long, class binary, n_words long, signature binary")
 
 
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sketches, the last axis of ``a`` and ``b``, may be of near duplicates."""
+    different = np.bitwise_count((a ^ b).view(np.uint64))  # of a signed integer it counts the absolute value's bits
+    return different.sum(-1) <= SKETCH_BITS * (1 - LEAST_EQUAL)
+
+
 def neighbours(signed: DataFrame) -> DataFrame:
-    """Links ``a, b`` between documents that may be near duplicates, at most
-    two for each document and band.
+    """Rows ``a, b, value, bits0, bits1`` of two kinds.
+
+    Rows with ``b`` are links between documents that may be near duplicates, at
+    most two for each document and band.  These are all links of a band value
+    with up to three documents.  Where there may be more, each document ``a``
+    also has a row with the ``value`` and its sketch.
 
-    Each band's rows are sorted by its coordinates and then by those that
-    follow, over ranges of about equal size, so that a band value shared by
-    many documents is spread over several tasks.
+    Rows are sorted by a band's coordinates and then by those that follow,
+    over ranges of about equal size, so that a band value shared by many
+    documents is spread over several tasks.
     """
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,44 +131,112 @@ def neighbours(signed: DataFrame) -> DataFrame:
             bits = sketch(signature)
             for band in range(BANDS):
                 turned = np.roll(signature, -band * ROWS, axis=1)
-                value = np.zeros(n, np.uint64)
+                value = np.full(n, band, np.uint64)
                 for i in range(ROWS):
                     value = mix(value + turned[:, i])
                 after = turned[:, ROWS:ROWS + 4].astype(np.uint64) >> np.uint64(16)
                 after = (after << np.arange(48, -1, -16, dtype=np.uint64)).sum(1, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, band, np.int8)), pa.array(value.view(np.int64)),
-                     pa.array(after.view(np.int64)), batch["key"], pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                    ["band", "value", "after", "key", "bits0", "bits1"])
+                    [pa.array(value.view(np.int64)), pa.array(after.view(np.int64)), batch["key"],
+                     pa.array(bits[:, 0]), pa.array(bits[:, 1])], ["value", "after", "key", "bits0", "bits1"])
+
+    def linked(table: np.ndarray, opens: bool, closes: bool) -> pa.RecordBatch:
+        new = np.ones(len(table), bool)
+        new[1:] = table[1:, 0] != table[:-1, 0]
+        heads, nth = np.flatnonzero(new), np.cumsum(new) - 1
+        crowded = np.diff(heads, append=len(table)) > 3
+        # The first and last value of a task may go on in another.
+        crowded[0] |= opens
+        crowded[-1] |= closes
+        at = np.flatnonzero(~new)
+        further = at[at - 1 != heads[nth[at]]]
+        pairs = np.concatenate([np.stack([at, at - 1], 1), np.stack([further, heads[nth[further]]], 1)])
+        a, b = table[pairs[:, 0]], table[pairs[:, 1]]
+        like = alike(a[:, 2:], b[:, 2:])
+        ends = np.sort(np.stack([a[like, 1], b[like, 1]], 1), axis=1)
+        members = table[crowded[nth]]
+        links, rest = pa.nulls(len(ends), pa.int64()), pa.nulls(len(members), pa.int64())
+        columns = [(ends[:, 0], members[:, 1]), (ends[:, 1], rest), *((links, members[:, i]) for i in (0, 2, 3))]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(x), pa.array(y)]) for x, y in columns],
+                                          ["a", "b", "value", "bits0", "bits1"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = before = None
+        held, opens = [], True  # rows since the start of the last value
         for batch in batches:
-            band, value, key, bits0, bits1 = (
-                batch[c].to_numpy() for c in ("band", "value", "key", "bits0", "bits1"))
-            table = np.stack([band, value, key, bits0, bits1], 1).astype(np.int64)
+            table = np.stack([batch[c].to_numpy() for c in ("value", "key", "bits0", "bits1")], 1)
             if not len(table):
                 continue
-            held = [table] if before is None else [first[None], before[None], table]
-            skip = 0 if before is None else 2
-            table = np.concatenate(held)
-            new = np.ones(len(table), bool)
-            new[1:] = (table[1:, :2] != table[:-1, :2]).any(1)
-            head = np.maximum.accumulate(np.where(new, np.arange(len(table)), 0))
-            at = np.arange(max(skip, 1), len(table))
-            pairs = np.concatenate([np.stack([at, at - 1], 1), np.stack([at, head[at]], 1)])
-            pairs = pairs[(head[pairs[:, 0]] == head[pairs[:, 1]]) & (pairs[:, 0] != pairs[:, 1])]
-            a, b = table[pairs[:, 0]], table[pairs[:, 1]]
-            different = np.bitwise_count(a[:, 3:] ^ b[:, 3:]).sum(1)
-            like = (different <= SKETCH_BITS * (1 - LEAST_EQUAL)) & (a[:, 2] != b[:, 2])
-            ends = np.sort(np.stack([a[like, 2], b[like, 2]], 1), axis=1)
-            first, before = table[head[-1]], table[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+            cut = int(np.argmax(table[:, 0] == table[-1, 0]))
+            if cut or (held and held[-1][-1, 0] != table[0, 0]):
+                yield linked(np.concatenate([*held, table[:cut]]), opens, False)
+                held, opens = [], False
+            held.append(table[cut:])
+        if held:
+            yield linked(np.concatenate(held), opens, True)
 
     rows = signed.select("key", "signature").mapInArrow(
-        bands, "band byte, value long, after long, key long, bits0 long, bits1 long")
-    order = ["band", "value", "after", "key"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long").distinct()
+        bands, "value long, after long, key long, bits0 long, bits1 long")
+    order = ["value", "after", "key"]
+    return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(link, "a long, b long, value long, bits0 long, bits1 long").distinct())
+
+
+def across_groups(members: DataFrame, groups_of: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Links ``a, b`` that join all near duplicates of different groups that
+    share a band value.
+
+    ``members`` has the columns ``a, value, bits0, bits1``, ``groups_of`` the
+    groups known so far and ``texts`` the columns ``a, text``.  The documents
+    of a value are cut into blocks, and each two blocks are compared in a group
+    of their own, texts included, so that unlike pairs never become rows.
+    """
+    def compare(where: tuple, rows: pa.Table) -> pa.Table:
+        low, high = (x.as_py() for x in where[1:])
+        block = rows["block"].to_numpy()
+        key, group = rows["a"].to_numpy(), rows["group"].to_numpy()
+        bits = np.stack([rows["bits0"].to_numpy(), rows["bits1"].to_numpy()], 1)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        like = np.zeros((len(left), len(right)), bool)
+        for i, one in enumerate(left):
+            like[i] = (group[one] != group[right]) & alike(bits[one], bits[right])
+        if low == high:  # each pair once
+            like &= key[left][:, None] < key[right]
+        found = [np.empty((0, 2), np.int64)]
+        if like.any():
+            data, offsets = text_bytes(rows["text"].combine_chunks())
+            parts = [(a, *elements(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
+                     for a, b in groups(offsets)]
+            owner = np.concatenate([a + t for a, _, t in parts])
+            order = np.argsort(owner, kind="stable")
+            owner = owner[order]
+            element = np.unique(np.concatenate([e for _, e, _ in parts]), return_inverse=True)[1][order]
+            size = np.bincount(owner, minlength=len(key))
+            start, mine = np.cumsum(size) - size, np.zeros(len(element), bool)
+            for i in np.flatnonzero(like.any(1)):
+                one, others = left[i], right[like[i]]
+                own = element[start[one]:start[one] + size[one]]
+                mine[own] = True
+                common = np.bincount(owner[mine[element]], minlength=len(key))[others]
+                mine[own] = False
+                near = others[common >= LEAST * (size[one] + size[others] - common) - 1e-9]
+                near = near[np.unique(group[near], return_index=True)[1]]  # one link joins a whole group
+                found.append(np.stack([np.full(len(near), key[one]), key[near]], 1))
+        ends = np.concatenate(found)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    members = materialize(
+        members.join(groups_of.withColumnRenamed("id", "a"), "a", "left")
+        .select("a", "value", "bits0", "bits1", F.coalesce("component_id", "a").alias("group")), f"{folder}/members")
+    values = materialize(
+        members.groupBy("value").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+        .where("least != most").select("value", "n"), f"{folder}/values")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = (join_groups(members, values, "value", "n").join(texts, "a")
+             .withColumn("block", F.pmod(F.xxhash64("a"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .drop("n", "other"))
+    return dealt.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def similar(pairs: DataFrame, least: float = LEAST) -> DataFrame:
@@ -197,12 +280,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     classes = materialize(signed.where(usable).groupBy("class").agg(
         F.min("key").alias("first"), F.count("*").alias("copies"),
         F.first("signature").alias("signature")), f"{folder}/classes")
-    links = materialize(neighbours(classes.select(F.col("first").alias("key"), "signature")), f"{folder}/neighbours")
-    needed = links.select("a").union(links.select("b")).distinct()
+    found = materialize(neighbours(classes.select(F.col("first").alias("key"), "signature")), f"{folder}/neighbours")
+    needed = found.select("a").union(found.where("b is not null").select("b")).distinct()
     texts = materialize(documents.select(F.col(key).cast("long").alias("a"), F.col(text).alias("text"))
                         .join(needed, "a", "left_semi").dropDuplicates(["a"]), f"{folder}/texts")
-    pairs = (links.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-    groups_of = components(similar(pairs))
+    pairs = (found.where("b is not null").select("a", "b")
+             .join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
+    near = materialize(similar(pairs), f"{folder}/near")
+    groups_of = components(near)
+    more = materialize(across_groups(found.where("b is null").drop("b"), groups_of, texts, folder), f"{folder}/more")
+    if not more.isEmpty():
+        groups_of = components(near.union(more))
     classes = materialize(
         classes.drop("signature").join(groups_of.withColumnRenamed("id", "first"), "first", "left")
         .select("class", "copies", F.coalesce("component_id", "first").alias("group_id")), f"{folder}/groups")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.group_id) for r in got.values())
 
 
+@pytest.mark.parametrize("block", [minhash.BLOCK, 7])
+def test_near_duplicates_among_pages_of_one_template(spark, monkeypatch, block):
+    """Pages of about 0.7 similarity share band values; the pairs of 0.8 among them are found."""
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    template = prose(1, 128).split()
+    page = lambda pair, own: [f"pair{pair}word{i}" for i in range(10)] + [f"page{own}word{i}" for i in range(12)]
+    texts = [" ".join(template[:60] + page(i % 380, i) + template[60:]) for i in range(400)]
+    assert similarity(texts[0], texts[380]) >= 0.8 > 0.72 > similarity(texts[0], texts[1]) > 0.65
+    got = {r.doc_id: r.group_id for r in minhash.near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: i % 380 for i in range(400)}
+
+
+def test_sketches_that_differ_in_the_sign_bit_are_alike():
+    a = np.array([[5, 9]])
+    assert minhash.alike(a, a ^ np.int64(-2**63)).all() and not minhash.alike(a, ~a).any()
+
+
 def test_token_ids_equal_the_library_and_decode(spark):
     import sentencepiece
 
