@@ -31,7 +31,8 @@ CODES, SUBSPACE = 256, 8
 #: A list is searched if the query lies within this distance of the border
 #: between the list's cell and the query's own.
 REACH = 0.16
-#: Vectors of one list that one task searches; longer lists are cut.
+#: Vectors of one list that are searched at once, and about as many that search
+#: them; longer lists and more searches are cut.
 BLOCK = 4096
 
 
@@ -105,6 +106,21 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[other], "b": ids[label[other]], "n": 0}).astype("int64")
 
 
+def deal(entries: DataFrame) -> DataFrame:
+    """``entries`` with the columns ``block`` and ``part``: the stored vectors of
+    each list are cut into blocks and its queries into parts, and each query
+    meets each stored vector in one pair of them.  Lists that store nothing are
+    left out."""
+    blocks = lambda query: F.ceil(F.count(F.when(F.col("query") == query, 1)) / BLOCK).cast("int")
+    sizes = entries.groupBy("list").agg(blocks(False).alias("blocks"), blocks(True).alias("parts"))
+    entries = entries.join(F.broadcast(sizes.where("blocks > 0 and parts > 0")), "list")  # a row per coarse list
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    stored = entries.where("not query").withColumn("block", own("blocks")).withColumn("part", each("parts"))
+    asked = entries.where("query").withColumn("part", own("parts")).withColumn("block", each("blocks"))
+    return stored.unionByName(asked).drop("blocks", "parts")
+
+
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
                  least: float = 0.95, reach: float = REACH) -> DataFrame:
     """Group vectors whose cosine is at least ``least``.
@@ -178,11 +194,6 @@ def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataF
     entries = distinct.mapInPandas(
         index, "list int, query boolean, id long, copies long, v binary, code binary")
     entries = materialize(entries, f"{scratch_dir(spark, 'vector_dedup')}/entries")
-    sizes = (entries.where("not query").groupBy("list").count()
-             .select("list", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    entries = entries.join(F.broadcast(sizes), "list")  # a row per coarse list
-    stored = entries.where("not query").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    asked = entries.where("query").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(where: tuple, entries: pd.DataFrame) -> pd.DataFrame:
         queries, members = entries[entries["query"]], entries[~entries["query"]]
@@ -209,5 +220,4 @@ def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataF
         links = pd.concat(stars)
         return pd.concat([*counts, spanning_links(links["a"].to_numpy(), links["b"].to_numpy())])
 
-    return stored.unionByName(asked).groupBy("list", "block").applyInPandas(
-        compare, "a long, b long, n long")
+    return deal(entries).groupBy("list", "block", "part").applyInPandas(compare, "a long, b long, n long")

@@ -86,6 +86,17 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+def test_searches_of_one_list_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 50)
+    rows = [(0, False, i) for i in range(120)] + [(0, True, i) for i in range(1000)] + [(1, True, 5), (2, False, 6), (2, True, 6)]
+    groups = {}
+    for r in vector_dedup.deal(spark.createDataFrame(rows, "list int, query boolean, id long")).collect():
+        groups.setdefault((r.list, r.block, r.part), ([], []))[r.query].append(r.id)
+    assert max(len(ids) for sides in groups.values() for ids in sides) < 100
+    met = sorted((key[0], q, m) for key, (members, queries) in groups.items() for q in queries for m in members)
+    assert met == [(0, q, m) for q in range(1000) for m in range(120)] + [(2, 6, 6)]
+
+
 def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1001), (1002, 1000)]
     got = {r.id: r.component_id for r in components.components(spark.createDataFrame(chain, "a long, b long")).collect()}
