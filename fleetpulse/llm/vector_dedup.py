@@ -29,7 +29,8 @@ MAX_LISTS = 1024
 #: Entries of each subspace's codebook (one byte) and dimensions per subspace.
 CODES, SUBSPACE = 256, 8
 #: A list is searched if the query lies within this distance of the border
-#: between the list's cell and the query's own.
+#: between the list's cell and the query's own.  That is half the length of the
+#: longest link, so at least one end of each link finds the other.
 REACH = 0.16
 #: Vectors of one list that are searched at once, and about as many that search
 #: them; longer lists and more searches are cut.
@@ -185,14 +186,18 @@ def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataF
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             own = nearest(x, q.coarse)
             codes = q.encode(x, own)
-            yield pd.DataFrame({"list": own, "query": False, "id": frame["id"], "copies": frame["copies"],
-                                "v": [r.tobytes() for r in x], "code": [r.tobytes() for r in codes]})
             at, to = q.lists_to_search(x, own, reach)
-            yield pd.DataFrame({"list": to, "query": True, "id": frame["id"].to_numpy()[at], "copies": 0,
-                                "v": [x[i].tobytes() for i in at], "code": b""})
+            searched = np.zeros((len(x), len(q.coarse)), bool)
+            searched[at, to] = True
+            yield pd.DataFrame({"list": own, "query": False, "id": frame["id"], "copies": frame["copies"], "home": own,
+                                "v": [r.tobytes() for r in x], "code": [r.tobytes() for r in codes],
+                                "searched": [r.tobytes() for r in np.packbits(searched, axis=1)]})
+            yield pd.DataFrame({"list": to, "query": True, "id": frame["id"].to_numpy()[at],
+                                "copies": frame["copies"].to_numpy()[at], "home": own[at],
+                                "v": [x[i].tobytes() for i in at], "code": b"", "searched": b""})
 
     entries = distinct.mapInPandas(
-        index, "list int, query boolean, id long, copies long, v binary, code binary")
+        index, "list int, query boolean, id long, copies long, home int, v binary, code binary, searched binary")
     entries = materialize(entries, f"{scratch_dir(spark, 'vector_dedup')}/entries")
 
     def compare(where: tuple, entries: pd.DataFrame) -> pd.DataFrame:
@@ -206,6 +211,9 @@ def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataF
         error = np.linalg.norm(y - q.decode(codes, own), axis=1)
         furthest = ((2 - 2 * least) ** 0.5 + error + 1e-6) ** 2  # no link lies beyond
         ids, copies = members["id"].to_numpy(), members["copies"].to_numpy()
+        searched = np.frombuffer(b"".join(members["searched"]), np.uint8).reshape(len(members), -1)
+        searched = np.unpackbits(searched, axis=1).astype(bool)
+        unasked = np.zeros(len(members), "int64")  # links that the stored vector does not find itself
         counts, stars = [], [none]
         for first in range(0, len(queries), 512):
             part = queries.iloc[first:first + 512]
@@ -216,7 +224,10 @@ def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataF
             a, b = a[linked], b[linked]
             total = np.bincount(a, copies[b], len(part)).astype("int64")
             counts.append(pd.DataFrame({"a": asker, "b": asker, "n": total})[total > 0])
+            missed = ~searched[b, part["home"].to_numpy()[a]]
+            np.add.at(unasked, b[missed], part["copies"].to_numpy()[a[missed]])
             stars.append(spanning_links(asker[a], ids[b]))
+        counts.append(pd.DataFrame({"a": ids, "b": ids, "n": unasked})[unasked > 0])
         links = pd.concat(stars)
         return pd.concat([*counts, spanning_links(links["a"].to_numpy(), links["b"].to_numpy())])
 

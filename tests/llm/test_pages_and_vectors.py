@@ -86,6 +86,15 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+def test_links_between_lists_count_for_both_ends(spark):
+    angle = np.random.default_rng(5).uniform(0, 2 * np.pi, 400)
+    x = np.stack([np.cos(angle), np.sin(angle)] + [np.zeros(400)] * 6, 1)
+    x = np.concatenate([x, x[:50]])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((x @ x.T >= 0.95).sum(1) - 1).tolist()))
+
+
 def test_searches_of_one_list_are_cut(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 50)
     rows = [(0, False, i) for i in range(120)] + [(0, True, i) for i in range(1000)] + [(1, True, 5), (2, False, 6), (2, True, 6)]
