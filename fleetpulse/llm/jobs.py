@@ -11,14 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (decontaminate, language_id, minhash, quality, sentencepiece_codec, suffix_dedup,
-                            token_counts, url_filter, vector_dedup, warc)
+from fleetpulse.llm import (decontaminate, language_id, merkle, minhash, packing, quality, sentencepiece_codec,
+                            suffix_dedup, token_counts, url_filter, vector_dedup, warc, whitening)
 from fleetpulse.plans.storage import table
 from fleetpulse.session import scratch_dir
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
 
+DOCUMENT_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+
 
 def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -87,3 +89,32 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     return suffix_dedup.removal_report(table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding, rounded down to steps of 1/256."""
+    stepped = whitening.round_down(table(spark, data_dir, "embeddings"), "embedding", 256)
+    found = whitening.whiten(stepped, "vec_id", "embedding", components=4)
+    return found.select("vec_id", F.posexplode("whitened").alias("component", "whitened"), "n", "deviation",
+                        "explained", "identity_error").select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", "component").alias("explained"), "identity_error")
+
+
+def audit_documents(originals: DataFrame, received: DataFrame) -> DataFrame:
+    """Hold documents against a manifest of the originals: each one's proof,
+    as a digest, and whether it is unchanged."""
+    folder = scratch_dir(originals.sparkSession, "audit_documents")
+    manifest = merkle.write_manifest(originals, folder, DOCUMENT_FIELDS)
+    siblings = F.array_join(F.transform("proof", lambda side: F.concat(side["before"], side["after"])), "")
+    return (merkle.audit(received, manifest, DOCUMENT_FIELDS)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                    "verified"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(table(spark, data_dir, "documents"), tokenizer, capacity=1024, end=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
