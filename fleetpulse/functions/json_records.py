@@ -12,12 +12,15 @@ The rules follow a strict object mapper bound by field name:
   last value, scalars in text fields become their text, and numbers or numeric
   strings in numeric fields become BIGINT, truncated toward zero.
 
-Everything runs as built-in expressions: one ``from_json`` into VARIANT fields
-gives each field's JSON type, so no Python touches the rows.
+Everything runs as built-in expressions: one ``from_json`` into text fields,
+so no Python touches the rows.  It rewrites some numbers (7.10 becomes 7.1) and
+gives objects as their text.  The few fields that look like either are looked
+up in the record's own text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +30,18 @@ from fleetpulse import schemas as S
 
 _CORRUPT = "_corrupt_record"
 
+#: A JSON string, and what may stand between the parts of an object.
+_STRING, _BLANK = r'"(?:[^"\\]++|\\.)*+"', r"[ \t\r\n]*+"
+#: Text that a number or a container may have been turned into.
+_LOOKS_REWRITTEN = r'^(?:-?0|-?[0-9]*\.[0-9]+(?:E-?[0-9]+)?|".*|[\[{].*)$'
 
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
 
-
-def _is_container(t: Column) -> Column:
-    return t.startswith("OBJECT") | t.startswith("ARRAY")
+def _as_written(text: Column, key: str) -> Column:
+    """The last value of ``key`` in an object without inner ones, as it was
+    written: a number or a string; of a container only its first character."""
+    value = rf"(-?[0-9][0-9.eE+-]*+|[\[{{]|{_STRING})"
+    return F.regexp_extract(
+        text, rf'(?s)^{_BLANK}\{{(?:"{re.escape(key)}"{_BLANK}:{_BLANK}{value}|{_STRING}|[^"}}]++)*+', 1)
 
 
 def _to_long(text: Column) -> Column:
@@ -49,10 +57,11 @@ def _to_long(text: Column) -> Column:
 
 
 def _parse(text: Column, fields: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
-    schema = ", ".join(f"`{key}` variant" for key, _, _ in fields) + f", `{_CORRUPT}` string"
+    schema = ", ".join(f"`{key}` string" for key, _, _ in fields) + f", `{_CORRUPT}` string"
     parsed = F.from_json(text, schema, {
         "columnNameOfCorruptRecord": _CORRUPT,
         "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
         "mode": "PERMISSIVE",
     })
     return parsed, F.json_object_keys(text)
@@ -68,13 +77,15 @@ def _unknown(keys: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
     return F.size(F.array_except(keys, wire_keys)) > 0
 
 
-def _field_bad(kind: str, json_type: Column, number: Column | None) -> Column:
-    bad = _is_container(json_type)
+def _typed(kind: str, value: Column, written: Column) -> tuple[Column, Column]:
+    """A field's value and whether its JSON type is wrong."""
+    exact = F.when(written.rlike("^-?[0-9]"), written).otherwise(value)
     if kind == "long":
-        bad = bad | (json_type == "BOOLEAN") | ((json_type == "STRING") & number.isNull())
-    elif kind != "text":
+        number = _to_long(exact)
+        return number, value.isNotNull() & number.isNull()
+    if kind != "text":
         raise ValueError(f"unknown field kind {kind!r}")
-    return F.coalesce(bad, F.lit(False))
+    return exact, F.coalesce(written.isin("{", "["), F.lit(False))
 
 
 def _status(malformed: Column, unknown: Column, bad_type: Column) -> Column:
@@ -113,16 +124,12 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str, str]],
          .select(*keep, "_text", F.inline(F.array(F.struct(
              _malformed(F.col("_text"), p, F.col("_k")).alias("_malformed"),
              _unknown(F.col("_k"), fields).alias("_unknown"),
-             *[_json_type(p[key]).alias(f"_t_{name}") for key, name, _ in fields],
-             *[p[key].cast("string").alias(f"_s_{name}") for key, name, _ in fields])))))
-    c = a.select(*keep, "_text", "_malformed", "_unknown",
-                 *[f"_t_{name}" for _, name, _ in fields],
-                 *[(_to_long(F.col(f"_s_{name}")) if kind == "long" else F.col(f"_s_{name}")).alias(f"_v_{name}")
-                   for _, name, kind in fields])
-    bad = _any([_field_bad(kind, F.col(f"_t_{name}"), F.col(f"_v_{name}") if kind == "long" else None)
-                for _, name, kind in fields])
-    d = c.select(*keep, "_text", *[f"_v_{name}" for _, name, _ in fields],
-                 _status(F.col("_malformed"), F.col("_unknown"), bad).alias("status"))
+             *[p[key].alias(f"_s_{name}") for key, name, _ in fields])))))
+    b = a.select("*", *[F.when(F.col(f"_s_{name}").rlike(_LOOKS_REWRITTEN), _as_written(F.col("_text"), key))
+                        .alias(f"_w_{name}") for key, name, _ in fields])
+    typed = {name: _typed(kind, F.col(f"_s_{name}"), F.col(f"_w_{name}")) for _, name, kind in fields}
+    d = b.select(*keep, "_text", *[value.alias(f"_v_{name}") for name, (value, _) in typed.items()],
+                 _status(F.col("_malformed"), F.col("_unknown"), _any([bad for _, bad in typed.values()])).alias("status"))
     ok = F.col("status") == S.OK
     out = [*keep, "status", *[F.when(ok, F.col(f"_v_{name}")).alias(name) for _, name, _ in fields]]
     if keep_text:

@@ -23,6 +23,21 @@ READING_CASES = [
     ('{"deviceId":"a","speedInKmph":-0.9999999,"timestamp":1}', "ok", "a", 0),
     ('{"deviceId":"a","speedInKmph":"99.9999999999999999999","timestamp":1}', "ok", "a", 99),
     ('\n\t{"deviceId":"a","speedInKmph":120,"timestamp":1}', "ok", "a", 120),
+    ('{"deviceId":7.10,"speedInKmph":1E2}', "ok", "7.10", 100),
+    ('{"deviceId":"a","speedInKmph":99.99999999999999999999}', "ok", "a", 99),
+    ('{"deviceId" : 1E5,"speedInKmph":"1e2"}', "ok", "1E5", 100),
+    ('{"speedInKmph":5,"deviceId":-0}', "ok", "-0", 5),
+    ('{"deviceId":12345678901234567890123.450}', "ok", "12345678901234567890123.450", None),
+    ('{"deviceId":1,"deviceId":2.50} "deviceId":3.70', "ok", "2.50", None),
+    ('{"deviceId":2.50,"deviceId":"2.5"}', "ok", "2.5", None),
+    ('{"deviceId":"7.10"}', "ok", "7.10", None),
+    ('{"deviceId":"{a"}', "ok", "{a", None),
+    ('{"deviceId":"\\"deviceId\\":[1.50"}', "ok", '"deviceId":[1.50', None),
+    ('{"deviceId":true}', "ok", "true", None),
+    ('{"deviceId":{"a":1,"a":2},"speedInKmph":120}', "bad_type", None, None),
+    ('{"deviceId":[{"a":1,"a":2}],"speedInKmph":120}', "bad_type", None, None),
+    ('{"deviceId":"a","speedInKmph":{"a":1,"a":2}}', "bad_type", None, None),
+    ('{"deviceId":"a","speedInKmph":NaN}', "malformed", None, None),
     ("", "malformed", None, None),
     (None, "malformed", None, None),
     ("null", "malformed", None, None),
