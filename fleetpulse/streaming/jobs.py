@@ -16,6 +16,8 @@ time and close windows like any other.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from fleetpulse.streaming.ingest import (DEFAULT_WATERMARK, HEARTBEAT_TOPIC, REC
                                          decoded_stream, quarantine_stream, real_records,
                                          write_heartbeat)
 from fleetpulse.streaming.processors import CooldownProcessor, LatchProcessor
-from fleetpulse.streaming.wall_clock import wall_clock_alert_plan
+from fleetpulse.streaming.wall_clock import Clock, wall_clock_alert_plan
 
 INSTANT_OUT = ["topic", "partition", "offset", "arrival_ts", "device_id", "speed_kmph", "event_ms"]
 
@@ -245,41 +247,56 @@ def run_until_idle(query: StreamingQuery, idle_seconds: float, timeout_seconds:
     ``processAllAvailable`` does not suit a query with pending timers: every
     trigger runs a batch for them, so the query is never idle.
     """
-    import time
+    def wait(done: Callable[[], bool]) -> None:
+        while time.monotonic() < deadline and not done():
+            if query.exception() is not None:
+                raise query.exception()
+            time.sleep(0.2)
+
+    def batches() -> int:
+        return query.lastProgress["batchId"] if query.lastProgress else -1
 
     deadline = time.monotonic() + timeout_seconds
-    while time.monotonic() < deadline:
-        if query.exception() is not None:
-            raise query.exception()
-        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if done and not query.status.get("isDataAvailable", False):
-            break
-        time.sleep(0.5)
+    wait(lambda: query.lastProgress is not None and not query.status["isDataAvailable"])
     time.sleep(idle_seconds)
+    # Timers that are due by now fire in a batch that starts from here on.
+    reached = batches()
+    wait(lambda: batches() > reached + 1 or not query.status["isTriggerActive"])
     query.stop()
 
 
 def wall_clock_average_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              idle_seconds: float = 20.0) -> DataFrame:
+                              clock: Clock = Clock(), size_ms: int = 10_000) -> DataFrame:
     """Fleet average alerts on the processing clock over the stored raw topic.
 
-    The stored records arrive as one burst, so they land in the windows open
-    at that moment; the query then runs idle until the timers have fired
-    every window, and stops.  Freshness is judged by the clock too, so
-    records stored long ago are all stale and raise no alert.
+    By the wall clock the stored records arrive as one burst and are judged
+    by the present time, so those stored long ago are all stale and raise no
+    alert.  A replay ``clock`` shows their own arrival times instead.  The
+    query reads everything there is, runs idle until the timers have fired
+    every window, and stops.  Undecodable records are quarantined, and
+    payloads go to the folder ``average_sink``.
     """
     run = run_dir(spark, "wall_clock_average_alerts", out_dir)
     session = stream_session(spark)
-    _prime(session, run)
-    src = _source(session, data_dir, run)
-    q = start_to_files(wall_clock_alert_plan(src), f"{run}/alerts", f"{run}/_checkpoints/alerts",
-                       available_now=False, processing_time="1 second")
-    run_until_idle(q, idle_seconds)
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, device_id string, mean_kmph double, "
-        "latest_event_ms bigint, payload string").parquet(f"{run}/alerts")
+    src = topic.read_topic(session, f"{data_dir}/speed_payloads.parquet", stream=True)
+    _run(session, {"quarantine": quarantine_stream(src)}, run)
+    q = start_to_files(wall_clock_alert_plan(src, size_ms=size_ms, clock=clock), f"{run}/alerts",
+                       f"{run}/_checkpoints/alerts", available_now=False, processing_time="1 second")
+    run_until_idle(q, size_ms / 1000 / clock.speed)
+    alerts = session.readStream.schema(AVERAGE_SCHEMA).parquet(f"{run}/alerts")
+    start_to_topic(alerts, f"{run}/_checkpoints/average_sink", "parquet", {"path": f"{run}/average_sink"},
+                   available_now=True).awaitTermination()
+    return spark.read.schema(AVERAGE_SCHEMA).parquet(f"{run}/alerts")
+
+
+def replayed_average_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fleet average alerts of the stored raw topic as the processing clock
+    would have given them when the records arrived."""
+    return wall_clock_average_alerts(spark, data_dir, out_dir, Clock(replay=True, speed=10.0))
 
 
+AVERAGE_SCHEMA = ("window_start timestamp, window_end timestamp, device_id string, mean_kmph double, "
+                  "latest_event_ms bigint, payload string")
 DECODED_SCHEMA = ("topic string, partition int, offset bigint, arrival_ts timestamp, status string, "
                   "device_id string, speed_kmph bigint, event_ms bigint, value_text string")
 
