@@ -28,10 +28,6 @@ SAMPLE = 20_000
 MAX_LISTS = 1024
 #: Entries of each subspace's codebook (one byte) and dimensions per subspace.
 CODES, SUBSPACE = 256, 8
-#: A list is searched if the query lies within this distance of the border
-#: between the list's cell and the query's own.  That is half the length of the
-#: longest link, so at least one end of each link finds the other.
-REACH = 0.16
 #: Vectors of one list that are searched at once, and about as many that search
 #: them; longer lists and more searches are cut.
 BLOCK = 4096
@@ -123,7 +119,7 @@ def deal(entries: DataFrame) -> DataFrame:
 
 
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                 least: float = 0.95, reach: float = REACH) -> DataFrame:
+                 least: float = 0.95) -> DataFrame:
     """Group vectors whose cosine is at least ``least``.
 
     Returns ``key, n_links, component_id, kept``, one row per input row: how
@@ -144,7 +140,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         F.min("id").alias("id"), F.count("*").alias("copies")), f"{folder}/distinct")
     found = []
     for size in [r[0] for r in distinct.select(F.size("v")).distinct().collect()]:
-        found.append(_search(distinct.where(F.size("v") == size), size, least, reach))
+        found.append(_search(distinct.where(F.size("v") == size), size, least))
     if not found:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
@@ -165,14 +161,25 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                       F.coalesce(F.col("id") == F.col("c"), F.lit(False)).alias("kept"))
 
 
-def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataFrame:
+def unit(x: np.ndarray) -> np.ndarray:
+    """Vectors of length 1.  The largest component is made 1 first, so that no norm overflows or vanishes."""
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _search(distinct: DataFrame, size: int, least: float) -> DataFrame:
     """Rows ``a, b, n``: ``n`` rows found to be linked with ``a`` in one list,
-    or, where ``n`` is 0, a link; the links join all that are linked."""
+    or, where ``n`` is 0, a link; the links join all that are linked.
+
+    A list is searched if the query lies within ``reach`` of the border between
+    the list's cell and the query's own.  That is half the length of the
+    longest link, so at least one end of each link finds the other.
+    """
+    reach = (2 - 2 * least) ** 0.5 / 2 + 1e-3
     spark = distinct.sparkSession
     n = distinct.count()
     picked = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toPandas()["v"]
-    sample = np.stack(picked.to_numpy())
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    sample = unit(np.stack(picked.to_numpy()))
     lists = int(min(MAX_LISTS, max(1, n ** 0.5)))
     quantiser = spark.sparkContext.broadcast(Quantiser(sample, lists))
 
@@ -181,9 +188,7 @@ def _search(distinct: DataFrame, size: int, least: float, reach: float) -> DataF
         for frame in frames:
             if not len(frame):
                 continue
-            x = np.stack(frame["v"].to_numpy())
-            x /= np.abs(x).max(1, keepdims=True)  # no overflow in the norm
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            x = unit(np.stack(frame["v"].to_numpy()))
             own = nearest(x, q.coarse)
             codes = q.encode(x, own)
             at, to = q.lists_to_search(x, own, reach)
