@@ -28,7 +28,7 @@ GRAM, BUCKET_BITS = 5, 20
 #: Bytes of a passage.
 PASSAGE = 32
 #: N-grams added to each count, so that rare ones say little.
-PRIOR = 3.0
+PRIOR = 1.0
 #: Labelled documents that are learned from, at most.
 LABELS = 40_000
 #: Share of good documents that may score below the threshold.
