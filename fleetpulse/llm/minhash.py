@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import components
 from fleetpulse.llm.hashing import MIX, STEP, groups, mix, occurrences, shingles, text_bytes, word_hashes
-from fleetpulse.llm.skew import join_groups
+from fleetpulse.llm.skew import join_groups, likely_in
 from fleetpulse.plans.storage import materialize
 from fleetpulse.session import scratch_dir
 
@@ -188,7 +188,8 @@ def across_groups(members: DataFrame, groups_of: DataFrame, texts: DataFrame, fo
     ``members`` has the columns ``a, value, bits0, bits1``, ``groups_of`` the
     groups known so far and ``texts`` the columns ``a, text``.  The documents
     of a value are cut into blocks, and each two blocks are compared in a group
-    of their own, texts included, so that unlike pairs never become rows.
+    of their own, texts included, so that unlike pairs never become rows.  The
+    blocks of the value's largest group aren't compared with each other.
     """
     def compare(where: tuple, rows: pa.Table) -> pa.Table:
         low, high = (x.as_py() for x in where[1:])
@@ -227,15 +228,20 @@ def across_groups(members: DataFrame, groups_of: DataFrame, texts: DataFrame, fo
     members = materialize(
         members.join(groups_of.withColumnRenamed("id", "a"), "a", "left")
         .select("a", "value", "bits0", "bits1", F.coalesce("component_id", "a").alias("group")), f"{folder}/members")
+    sizes = members.groupBy("value", "group").agg(F.count("*").alias("size"))
     values = materialize(
-        members.groupBy("value").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
-        .where("least != most").select("value", "n"), f"{folder}/values")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (join_groups(members, values, "value", "n").join(texts, "a")
-             .withColumn("block", F.pmod(F.xxhash64("a"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        sizes.groupBy("value").agg(F.sum("size").alias("n"), F.max("size").alias("most"),
+                                   F.max(F.struct("size", "group"))["group"].alias("main"))
+        .where("n > most"), f"{folder}/values")
+    outside = F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int")
+    inside = F.ceil(F.col("most") / BLOCK).cast("int")
+    main = F.col("group") == F.col("main")
+    own = lambda blocks: F.pmod(F.xxhash64("a"), blocks).cast("int")
+    dealt = (join_groups(members, values, "value", "n")
+             .withColumn("block", F.when(main, outside + own(inside)).otherwise(own(outside)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(main, outside).otherwise(outside + inside) - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .drop("n", "other"))
+             .drop("n", "most", "main", "other").join(texts, "a"))
     return dealt.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long")
 
 
@@ -282,8 +288,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         F.first("signature").alias("signature")), f"{folder}/classes")
     found = materialize(neighbours(classes.select(F.col("first").alias("key"), "signature")), f"{folder}/neighbours")
     needed = found.select("a").union(found.where("b is not null").select("b")).distinct()
-    texts = materialize(documents.select(F.col(key).cast("long").alias("a"), F.col(text).alias("text"))
-                        .join(needed, "a", "left_semi").dropDuplicates(["a"]), f"{folder}/texts")
+    needed = materialize(needed, f"{folder}/needed")
+    texts = likely_in(documents.select(F.col(key).cast("long").alias("a"), F.col(text).alias("text")), needed, "a")
+    texts = materialize(texts.join(needed, "a", "left_semi").dropDuplicates(["a"]), f"{folder}/texts")
     pairs = (found.where("b is not null").select("a", "b")
              .join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
     near = materialize(similar(pairs), f"{folder}/near")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.llm import components, url_filter, vector_dedup, warc
+from fleetpulse.llm.skew import likely_in
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -110,3 +111,23 @@ def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1001), (1002, 1000)]
     got = {r.id: r.component_id for r in components.components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000, 1002: 1000}
+
+
+def test_filter_of_keys(spark):
+    keys = spark.range(0, 3000, 3).withColumnRenamed("id", "a")
+    rows = spark.range(3000).selectExpr("id as a", "id as more").unionByName(spark.range(9).selectExpr("id as a", "null as more"))
+    got = [r.a for r in likely_in(rows, keys, "a").collect()]
+    assert set(got) >= set(range(0, 3000, 3)) and len(got) < 1100 and got.count(3) == 2
+    assert likely_in(rows, keys.where("a < 0"), "a").count() == 0
+
+
+def test_links_of_very_small_and_large_vectors(spark):
+    """Lengths must not matter, also where a plain norm is 0 or infinite."""
+    draw = np.random.default_rng(3)
+    base = draw.normal(size=(20, 16))
+    vectors = np.concatenate([base, base + 0.01 * draw.normal(size=base.shape), base])
+    scale = np.resize([1.0, 1e-170, 1e200, 1e-320], len(vectors))
+    rows = [(i, (v / np.abs(v).max() * s).tolist()) for i, (v, s) in enumerate(zip(vectors, scale))]
+    got = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r.component_id == r.vec_id % 20 for r in got if scale[r.vec_id] != 1e-320)
+    assert sum(r.n_links > 0 for r in got) >= 45
