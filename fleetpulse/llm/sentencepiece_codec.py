@@ -28,8 +28,10 @@ NUL = "\ud800"
 HIGHEST = "\U0010ffff"
 #: Characters indexed at once.
 INDEXED = 200_000
-#: What a worker remembers: encoded words, their parts, and pairs of pieces.
-WORDS, PARTS, PAIRS = 400_000, 400_000, 500_000
+#: Bytes of encoded words and of their parts that a worker remembers, and pairs of pieces.
+WORD_BYTES, PART_BYTES, PAIRS = 32 << 20, 32 << 20, 250_000
+#: Bytes that an entry takes besides its characters and ids.
+ENTRY_BYTES = 180
 
 
 class Pieces:
@@ -163,28 +165,45 @@ class Pieces:
         return out[::-1]
 
 
+class Memory(dict):
+    """Encoded texts, forgotten all at once when they take more than ``most`` bytes."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.size = most, 0
+
+    def keep(self, text: str, ids: bytes) -> None:
+        self[text] = ids
+        self.size += ENTRY_BYTES + len(text) + len(ids)
+
+    def tidy(self) -> None:
+        if self.size > self.most:
+            self.clear()
+            self.size = 0
+
+
 class Encoder:
     """Encodes texts and remembers the words that it has seen."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.known, self.parts = pieces, {}, {}
+        self.pieces, self.known, self.parts = pieces, Memory(WORD_BYTES), Memory(PART_BYTES)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
         split = [self.pieces.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        for seen, most in ((self.known, WORDS), (self.parts, PARTS)):
-            if len(seen) > most:
-                seen.clear()
+        self.known.tidy()
+        self.parts.tidy()
         cut = {word: self.pieces.split(word) for word in set().union(*split).difference(self.known)}
         new = sorted(set().union(*cut.values()).difference(self.parts))
         first = size = 0
         for i, part in enumerate(new, 1):
             size += len(part) + 1
             if size > INDEXED or i == len(new):
-                self.parts.update(zip(new[first:i], self.pieces.encode_words(new[first:i])))
+                for known in zip(new[first:i], self.pieces.encode_words(new[first:i])):
+                    self.parts.keep(*known)
                 first, size = i, 0
         for word, parts in cut.items():
-            self.known[word] = b"".join(map(self.parts.__getitem__, parts))
+            self.known.keep(word, b"".join(map(self.parts.__getitem__, parts)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -195,13 +214,14 @@ def decode_ids(pieces: Pieces, ids: list[int]) -> str:
 
 
 def encode_texts(documents: DataFrame, model_file: str, text: str = "text", tokens: str = "tokens",
-                 restored: str | None = None) -> DataFrame:
+                 restored: str | None = None, decoded: str | None = None) -> DataFrame:
     """``documents`` with the ids of each text in a new column ``tokens``.
 
     The ids equal those of the model's own library.  Null gives null and an
     empty text gives no ids.  ``restored`` names one more column, which tells
-    whether the ids were found to decode to the text (null for null).  Columns
-    of these names are replaced.
+    whether the ids were found to decode to the text (null for null).
+    ``decoded`` names one for the text that they decode to, made in the same
+    pass; it may be that of the text.  Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
@@ -215,15 +235,19 @@ def encode_texts(documents: DataFrame, model_file: str, text: str = "text", toke
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 column = pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
-                columns = {tokens: column}
-                if restored:
-                    same = (None if t is None else decode_ids(shared.value, np.frombuffer(i, np.int32).tolist()) == t
-                            for t, i in zip(texts.to_pylist(), ids))
-                    columns[restored] = pa.array(same, pa.bool_())
-                yield pa.RecordBatch.from_arrays([*part.columns, *columns.values()], [*part.schema.names, *columns])
-
-    more = {tokens: "array<int>"} | ({restored: "boolean"} if restored else {})
-    source = documents.drop(*more)
+                columns = dict(zip(part.schema.names, part.columns)) | {tokens: column}
+                if restored or decoded:
+                    back = [None if t is None else decode_ids(shared.value, np.frombuffer(i, np.int32).tolist())
+                            for t, i in zip(texts.to_pylist(), ids)]
+                    if restored:
+                        same = [None if t is None else t == b for t, b in zip(texts.to_pylist(), back)]
+                        columns[restored] = pa.array(same, pa.bool_())
+                    if decoded:
+                        columns[decoded] = pa.array(back, pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    more = {tokens: "array<int>"} | ({restored: "boolean"} if restored else {}) | ({decoded: "string"} if decoded else {})
+    source = documents.drop(*more.keys() - {text})
     return source.mapInArrow(encode, schema_of(source, **more))
 
 
