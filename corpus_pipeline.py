@@ -40,7 +40,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's token ids; its text is what they decode to."""
-    return sentencepiece_codec.decode_tokens(sentencepiece_codec.encode_texts(docs, piece_model()), piece_model())
+    return sentencepiece_codec.encode_texts(docs, piece_model(), decoded="text")
 
 
 STAGES = [
