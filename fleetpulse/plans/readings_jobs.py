@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
-from fleetpulse.operators import cooldown, decode, filters, gaps, latch, reports, sketches, windows
+from fleetpulse.operators import cooldown, decode, filters, gaps, latch, repair, reports, sketches, windows
 from fleetpulse.plans.delivery import deliver_once
 from fleetpulse.plans.storage import append, append_new, materialize, read_current, table, upsert
 from fleetpulse.session import run_dir, scratch_dir
@@ -232,8 +232,8 @@ def alert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     alerts = latch.latched_breaches(readings(spark, data_dir)).withColumn(
         "payload", alert_payload(F.col("device_id"), F.col("message")))
     run = run_dir(spark, "alert_sink", out_dir)
-    written = materialize(alerts.select("seq", "payload"), f"{scratch_dir(spark, 'alert_sink')}/alerts")
-    deliver_once(written, run, "sink", ["seq"])
+    written = materialize(alerts.select("seq", "payload", "arrival_ts"), f"{scratch_dir(spark, 'alert_sink')}/alerts")
+    deliver_once(written, run, "sink", ["seq"], "arrival_ts")
     return written.select(F.col("payload").alias("value"))
 
 
@@ -425,3 +425,24 @@ def limit_impact_report(spark: SparkSession, data_dir: str,
     rows = spark.createDataFrame([(x, kind) for x in limits for kind in ("instant", "average")],
                                  "limit_kmph long, kind string")
     return rows.join(counts, ["limit_kmph", "kind"], "left").fillna(0, ["alerts", "devices"])
+
+
+def readings_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        max_kmph: int = 250) -> DataFrame:
+    """Repair device ids and clocks of the readings, as a new table
+    ``readings``, and quarantine those without a device or with a speed that
+    no vehicle has, as stored and each once."""
+    run = run_dir(spark, "readings_repair_job", out_dir)
+    once = _once(readings(spark, data_dir))
+    rejected = repair.judge_readings(once, max_kmph).where("reason is not null").select(*once.columns, "reason")
+    append_new(rejected, f"{run}/quarantine", ["seq"])
+    repaired = materialize(repair.repaired_readings(once, max_kmph), f"{scratch_dir(spark, 'readings_repair_job')}/readings")
+    append_new(repaired, f"{run}/readings", ["seq"])
+    return repaired
+
+
+def speeding_exposure_daily(spark: SparkSession, data_dir: str, limit: int = S.SPEED_LIMIT,
+                            gap_ms: int = 300_000) -> DataFrame:
+    """Per device and day, time and distance driven and how much of both was
+    above the limit, whatever rate the device reports at."""
+    return repair.exposure_by_day(repair.repaired_readings(_once(readings(spark, data_dir))), limit, gap_ms)

@@ -50,16 +50,27 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet folder at ``path``."""
-    df.write.mode("append").parquet(path)
+def append(df: DataFrame, path: str, day: str | None = None) -> None:
+    """Append ``df`` to the Parquet folder at ``path``, in one folder per value
+    of its column ``day`` if that is given."""
+    writer = df.write.mode("append")
+    (writer.partitionBy(day) if day else writer).parquet(path)
 
 
-def append_new(df: DataFrame, path: str, key: Sequence[str]) -> None:
+def append_new(df: DataFrame, path: str, key: Sequence[str], day: str | None = None) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks, so
-    that a rerun, also after a stop half way, adds no row twice."""
+    that a rerun, also after a stop half way, adds no row twice.
+
+    Rows of a table in folders by ``day`` are looked up only in the folders
+    from the first to the last day of ``df``.
+    """
     held = read_if_exists(df.sparkSession, path)
-    append(df if held is None else df.join(held.select(*key), list(key), "left_anti").select(*df.columns), path)
+    if held is not None:
+        if day:
+            first, last = df.agg(F.min(day), F.max(day)).first()
+            held = held.where(F.col(day).between(F.lit(first), F.lit(last)))
+        df = df.join(held.select(*key), list(key), "left_anti").select(*df.columns)
+    append(df, path, day)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -152,9 +152,9 @@ def instant_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = run_dir(spark, "instant_alert_job", out_dir)
     scratch = scratch_dir(spark, "instant_alert_job")
     decoded = _decode_once(spark, data_dir, run, scratch)
-    alerts = materialize(instant_alerts(decoded, limit).select(*INSTANT_COLS), f"{scratch}/alerts")
-    deliver_once(alerts, run, "instant_sink", S.LOG_POSITION)
-    return alerts
+    alerts = materialize(instant_alerts(decoded, limit).select(*INSTANT_COLS, "arrival_ts"), f"{scratch}/alerts")
+    deliver_once(alerts, run, "instant_sink", S.LOG_POSITION, "arrival_ts")
+    return alerts.select(*INSTANT_COLS)
 
 
 def _average_job(spark: SparkSession, data_dir: str, scope: str, job: str,
@@ -163,7 +163,7 @@ def _average_job(spark: SparkSession, data_dir: str, scope: str, job: str,
     scratch = scratch_dir(spark, job)
     decoded = _decode_once(spark, data_dir, run, scratch)
     alerts = materialize(average_alerts(decoded, scope, **kw), f"{scratch}/alerts")
-    deliver_once(alerts, run, "average_sink", ["window_start", "device_id"])
+    deliver_once(alerts, run, "average_sink", ["window_start", "device_id"], "window_start")
     return alerts
 
 
@@ -186,10 +186,11 @@ def dual_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     run = run_dir(spark, "dual_alert_job", out_dir)
     scratch = scratch_dir(spark, "dual_alert_job")
     decoded = _decode_once(spark, data_dir, run, scratch)
-    instant = materialize(instant_alerts(decoded).select(*INSTANT_COLS), f"{scratch}/instant_alerts")
+    instant = materialize(instant_alerts(decoded).select(*INSTANT_COLS, "arrival_ts"),
+                          f"{scratch}/instant_alerts")
     average = materialize(average_alerts(decoded, "fleet"), f"{scratch}/average_alerts")
-    deliver_once(instant, run, "instant_sink", S.LOG_POSITION)
-    deliver_once(average, run, "average_sink", ["window_start", "device_id"])
+    deliver_once(instant, run, "instant_sink", S.LOG_POSITION, "arrival_ts")
+    deliver_once(average, run, "average_sink", ["window_start", "device_id"], "window_start")
     return (instant.select(F.lit("instant").alias("kind"), "device_id", "payload")
             .unionByName(average.select(F.lit("average").alias("kind"), "device_id", "payload")))
 

@@ -40,8 +40,9 @@ def test_a_stop_between_stage_and_sink_is_made_up_for(spark, small, scratch):
     from fleetpulse.plans.storage import append_new
 
     alerts = readings_jobs.encode_alerts(spark, small).join(
-        readings_jobs.latched_breaches(spark, small).select("seq"), "seq")
-    append_new(alerts.limit(5), f"{scratch}/staged/sink", ["seq"])
+        readings_jobs.latched_breaches(spark, small).select("seq"), "seq").join(
+        spark.read.parquet(f"{small}/readings.parquet").select("seq", F.to_date("arrival_ts").alias("day")).distinct(), "seq")
+    append_new(alerts.limit(5), f"{scratch}/staged/sink", ["seq"], "day")
     want = _rows(readings_jobs.alert_sink(spark, small, out_dir=scratch))
     assert _rows(spark.read.parquet(f"{scratch}/sink")) == want
 
