@@ -43,12 +43,13 @@ def order_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def order_block(readings: DataFrame, column: str) -> Column:
-    """The block of the arrival order that a reading is in: an hour, or a span
-    of sequence numbers."""
+def with_block(readings: DataFrame, key: str, column: str) -> DataFrame:
+    """``readings`` with the ``_block`` of the arrival order that each is in: a
+    span of sequence numbers, or of time, which is an hour or, where a device
+    has many readings in one, a part of it."""
     if dict(readings.dtypes)[column].startswith("timestamp"):
-        return ordered.time_bucket(F.col(column), HOUR_MS)
-    return F.floor(F.col(column) / F.lit(BLOCK_SEQS))
+        return ordered.balanced_bucket(readings, key, column, HOUR_MS, BUCKET_ROWS, out="_block")
+    return readings.withColumn("_block", F.floor(F.col(column) / F.lit(BLOCK_SEQS)))
 
 
 def _prepare(readings: DataFrame, key: str, speed: str, order: Sequence[str],
@@ -71,7 +72,7 @@ def latched_breaches(readings: DataFrame, limit: int = S.SPEED_LIMIT,
     devices from a saved latch: ``alert_sent`` false alerts on every breach;
     true mutes breaches until the device's first non-breach.
     """
-    r = _prepare(readings, key, speed, order, limit).withColumn("_block", order_block(readings, order[0]))
+    r = with_block(_prepare(readings, key, speed, order, limit), key, order[0])
     device, block = Window.partitionBy(key), [key, "_block"]
     firsts = (r.groupBy(*block).agg(F.min(F.when(F.col("_breach"), F.col("_o"))).alias("_f"))
               .withColumn("_f", F.min("_f").over(device)))

@@ -255,12 +255,13 @@ def producer_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_redelivery_report(spark: SparkSession, data_dir: str, gap_ms: int = 60_000) -> DataFrame:
-    """Per UTC day, topic and device: alert records, and how many are
-    redeliveries, that is the same bytes landed earlier on the same topic,
-    under another log position, at most ``gap_ms`` before.
+    """Per UTC day, topic and device: alert records, and how many of them repeat
+    bytes that landed on the same topic, under another log position, at most
+    ``gap_ms`` before.
 
     At-least-once producers resend an alert under a new offset shortly after
-    the first copy; this counts them.  Records are bucketed by ``gap_ms`` of
+    the first copy.  Two alerts of one device at the same speed have equal
+    bytes too, so ``repeated`` is an upper bound of the redeliveries.  Records are bucketed by ``gap_ms`` of
     broker time: an earlier copy in the same bucket is found by its row
     number, one in the previous bucket through that bucket's latest time.
     A group is one payload within one bucket, so no group grows with the
@@ -280,7 +281,7 @@ def alert_redelivery_report(spark: SparkSession, data_dir: str, gap_ms: int = 60
                           | F.coalesce(F.col("_ms") - F.col("_prev_max") <= gap_ms, F.lit(False))))
     return (marked.groupBy(utc_day(F.col("timestamp")).alias("day"), "topic", "device_id")
             .agg(F.count(F.lit(1)).alias("alerts"),
-                 F.count(F.when(F.col("_again"), 1)).alias("redelivered")))
+                 F.count(F.when(F.col("_again"), 1)).alias("repeated")))
 
 
 def topic_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,7 +174,7 @@ def test_alert_redelivery_report_matches_brute_force(spark, data_root):
             key = (r.timestamp.date(), r.topic, decoded[(r.topic, r.partition, r.offset)])
             exp[key][0] += 1
             exp[key][1] += int(again)
-    got = {(r.day, r.topic, r.device_id): [r.alerts, r.redelivered]
+    got = {(r.day, r.topic, r.device_id): [r.alerts, r.repeated]
            for r in topic_jobs.alert_redelivery_report(spark, data_dir).collect()}
     assert got == dict(exp)
     assert sum(v[1] for v in got.values()) > 0

@@ -1,5 +1,6 @@
 """The instant-alert latch on tables: latched, per-spell and resumed."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -144,3 +145,16 @@ def test_latch_spans_blocks_of_the_order(spark, monkeypatch):
             want.add(seq)
         state[device] = (breached or speed >= 100, recovered or (breached and speed < 100))
     assert got == want
+
+
+def test_a_busy_device_is_cut_within_an_hour(spark, monkeypatch):
+    """The latch over arrival times agrees with that over sequence numbers, however small the parts."""
+    monkeypatch.setattr(latch, "BUCKET_ROWS", 4)
+    rng = random.Random(6)
+    start = dt.datetime(2026, 11, 2, 3)
+    rows = [(i, rng.choice("aaaaab"), rng.choice([90, 99, 100, 120]), start + dt.timedelta(seconds=i * 9)) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, device_id string, speed_kmph long, arrival_ts timestamp")
+    by_time = latch.latched_breaches(df, order=("arrival_ts", "seq"))
+    assert {r.seq for r in by_time.collect()} == {r.seq for r in latch.latched_breaches(df).collect()}
+    blocks = latch.with_block(df.where("device_id = 'a'"), "device_id", "arrival_ts").groupBy("_block").count()
+    assert blocks.agg({"count": "max"}).first()[0] <= 12
