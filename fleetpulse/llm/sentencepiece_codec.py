@@ -28,8 +28,8 @@ NUL = "\ud800"
 HIGHEST = "\U0010ffff"
 #: Characters indexed at once.
 INDEXED = 200_000
-#: Bytes of encoded words and of their parts that a worker remembers, and pairs of pieces.
-WORD_BYTES, PART_BYTES, PAIRS = 32 << 20, 32 << 20, 250_000
+#: Bytes of encoded words and their parts that a worker remembers, and pairs of pieces.
+MEMORY, PAIRS = 256 << 20, 250_000
 #: Bytes that an entry takes besides its characters and ids.
 ENTRY_BYTES = 180
 
@@ -71,8 +71,9 @@ class Pieces:
 
     def split(self, word: str) -> list[str]:
         """Cut a word between characters that stand side by side in no piece."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        beside = self.neighbours
+        cuts = [i for i, pair in enumerate(map(str.__add__, word, word[1:]), 1) if pair not in beside]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that are merged last when ``piece`` is encoded; None
@@ -172,9 +173,9 @@ class Memory(dict):
         super().__init__()
         self.most, self.size = most, 0
 
-    def keep(self, text: str, ids: bytes) -> None:
-        self[text] = ids
-        self.size += ENTRY_BYTES + len(text) + len(ids)
+    def keep(self, texts: list[str], ids: list[bytes]) -> None:
+        self.update(zip(texts, ids))
+        self.size += ENTRY_BYTES * len(texts) + sum(map(len, texts)) + sum(map(len, ids))
 
     def tidy(self) -> None:
         if self.size > self.most:
@@ -185,8 +186,8 @@ class Memory(dict):
 class Encoder:
     """Encodes texts and remembers the words that it has seen."""
 
-    def __init__(self, pieces: Pieces):
-        self.pieces, self.known, self.parts = pieces, Memory(WORD_BYTES), Memory(PART_BYTES)
+    def __init__(self, pieces: Pieces, memory: int = MEMORY):
+        self.pieces, self.known, self.parts = pieces, Memory(memory // 2), Memory(memory // 2)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
@@ -199,11 +200,9 @@ class Encoder:
         for i, part in enumerate(new, 1):
             size += len(part) + 1
             if size > INDEXED or i == len(new):
-                for known in zip(new[first:i], self.pieces.encode_words(new[first:i])):
-                    self.parts.keep(*known)
+                self.parts.keep(new[first:i], self.pieces.encode_words(new[first:i]))
                 first, size = i, 0
-        for word, parts in cut.items():
-            self.known.keep(word, b"".join(map(self.parts.__getitem__, parts)))
+        self.known.keep(list(cut), [b"".join(map(self.parts.__getitem__, parts)) for parts in cut.values()])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -214,7 +213,7 @@ def decode_ids(pieces: Pieces, ids: list[int]) -> str:
 
 
 def encode_texts(documents: DataFrame, model_file: str, text: str = "text", tokens: str = "tokens",
-                 restored: str | None = None, decoded: str | None = None) -> DataFrame:
+                 restored: str | None = None, decoded: str | None = None, memory: int = MEMORY) -> DataFrame:
     """``documents`` with the ids of each text in a new column ``tokens``.
 
     The ids equal those of the model's own library.  Null gives null and an
@@ -222,25 +221,27 @@ def encode_texts(documents: DataFrame, model_file: str, text: str = "text", toke
     whether the ids were found to decode to the text (null for null).
     ``decoded`` names one for the text that they decode to, made in the same
     pass; it may be that of the text.  Columns of these names are replaced.
+    With less ``memory``, in bytes, a worker remembers fewer words and encodes
+    more of them again.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(shared.value, memory)
         for batch in batches:
             for first in range(0, max(batch.num_rows, 1), 1000):
                 part = batch.slice(first, 1000)
-                texts = part[text]
-                ids = encoder.encode(texts.to_pylist())
+                texts = part[text].to_pylist()
+                ids = encoder.encode(texts)
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                column = pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
+                column = pa.ListArray.from_arrays(pa.array(ends), values, mask=part[text].is_null())
                 columns = dict(zip(part.schema.names, part.columns)) | {tokens: column}
                 if restored or decoded:
                     back = [None if t is None else decode_ids(shared.value, np.frombuffer(i, np.int32).tolist())
-                            for t, i in zip(texts.to_pylist(), ids)]
+                            for t, i in zip(texts, ids)]
                     if restored:
-                        same = [None if t is None else t == b for t, b in zip(texts.to_pylist(), back)]
+                        same = [None if t is None else t == b for t, b in zip(texts, back)]
                         columns[restored] = pa.array(same, pa.bool_())
                     if decoded:
                         columns[decoded] = pa.array(back, pa.string())
