@@ -39,8 +39,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's token ids; its text is what they decode to."""
-    return sentencepiece_codec.encode_texts(docs, piece_model(), decoded="text")
+    """Add each document's token ids; its text is what they decode to.
+
+    The stages before it leave a large heap behind, so workers get little memory.
+    """
+    return sentencepiece_codec.encode_texts(docs, piece_model(), decoded="text", memory=64 << 20)
 
 
 STAGES = [
