@@ -175,7 +175,8 @@ def device_alert_state(readings: DataFrame, limit: int = S.SPEED_LIMIT,
 
 def merge_latch_state(saved: DataFrame, readings: DataFrame, limit: int = S.SPEED_LIMIT,
                       key: str = "device_id", speed: str = "speed_kmph",
-                      seq: str = "seq", event_col: str = "event_ms") -> DataFrame:
+                      seq: str = "seq", event_col: str = "event_ms",
+                      order: Sequence[str] | None = None) -> DataFrame:
     """Upsert the saved latch state with what new readings changed.
 
     A saved device keeps its first breach; it is no longer muted once any new
@@ -188,6 +189,6 @@ def merge_latch_state(saved: DataFrame, readings: DataFrame, limit: int = S.SPEE
     kept = (saved.join(slowed, key, "left").select(
         key, "first_breach_ms", "speed_values",
         (F.col("alert_sent") & F.col("_slowed").isNull()).alias("alert_sent")))
-    fresh = device_alert_state(readings, limit, key, speed, seq, event_col)
+    fresh = device_alert_state(readings, limit, key, speed, seq, event_col, order)
     new = fresh.join(saved.select(key), key, "left_anti")
     return kept.unionByName(new)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload
-from fleetpulse.operators import cooldown, decode, filters, gaps, latch, repair, reports, sketches, windows
+from fleetpulse.operators import cooldown, decode, filters, gaps, latch, repair, reports, response, sketches, windows
 from fleetpulse.plans.delivery import deliver_once
 from fleetpulse.plans.storage import append, append_new, materialize, read_current, table, upsert
 from fleetpulse.session import run_dir, scratch_dir
@@ -446,3 +446,15 @@ def speeding_exposure_daily(spark: SparkSession, data_dir: str, limit: int = S.S
     """Per device and day, time and distance driven and how much of both was
     above the limit, whatever rate the device reports at."""
     return repair.exposure_by_day(repair.repaired_readings(_once(readings(spark, data_dir))), limit, gap_ms)
+
+
+def alert_response_report(spark: SparkSession, data_dir: str, limit: int = S.SPEED_LIMIT,
+                          within_ms: int = 60_000) -> DataFrame:
+    """Whether drivers slow down after an instant alert, and how soon.
+
+    Only fresh readings count, since later alerts reach nobody at the wheel.
+    """
+    stored = readings(spark, data_dir)
+    alerts = filters.fresh_readings(latch.latched_breaches(stored, limit))
+    followups = _once(filters.fresh_readings(filters.usable_readings(stored)))
+    return response.responses(alerts, followups, limit, within_ms)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse import schemas as S
 from fleetpulse.functions.alert_text import alert_message, alert_payload, utc_day, utc_hour
-from fleetpulse.operators import cooldown, decode, filters, gaps, latch, reports, sketches, windows
+from fleetpulse.operators import cooldown, decode, filters, gaps, latch, reports, sharing, sketches, windows
+from fleetpulse.operators.repair import SECONDS_BELOW
 from fleetpulse.plans.delivery import deliver_once
 from fleetpulse.plans.storage import append, append_new, materialize, read_days, spread, table, write_days
 from fleetpulse.session import run_dir, scratch_dir
@@ -293,3 +294,14 @@ def topic_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (dumps[0].unionByName(dumps[1]).groupBy(*S.LOG_POSITION)
                .agg(F.min(F.struct("dump", "timestamp"))["timestamp"].alias("timestamp")))
     return gaps.missing_positions(records)
+
+
+def shared_id_report(spark: SparkSession, data_dir: str, max_change: int = 50, max_kmph: int = 250) -> DataFrame:
+    """Device ids with the fewest vehicles that can have sent their readings.
+
+    Vehicles that share an id mute each other's alerts.  Sensor faults and
+    event times in seconds are left out.
+    """
+    known = _readings_once(spark, data_dir).where(
+        F.col("speed_kmph").between(0, max_kmph) & (F.col("event_ms") >= SECONDS_BELOW))
+    return sharing.vehicles_per_id(known, max_change, max_kmph)

@@ -32,6 +32,7 @@ from fleetpulse.sources import topic
 from fleetpulse.streaming.ingest import (DEFAULT_WATERMARK, HEARTBEAT_TOPIC, RECORD_ORDER,
                                          decoded_stream, quarantine_stream, real_records,
                                          write_heartbeat)
+from fleetpulse.streaming.latch_batches import latched_alerts, start_latch
 from fleetpulse.streaming.processors import CooldownProcessor, LatchProcessor
 from fleetpulse.streaming.wall_clock import Clock, wall_clock_alert_plan
 
@@ -202,10 +203,12 @@ def instant_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     session = stream_session(spark, state_partitions)
     _prime(session, run)
     src = _source(session, data_dir, run)
-    _run(session, {"quarantine": quarantine_stream(src),
-                 "alerts": instant_alert_stream_plan(src, limit)}, run)
-    return spark.read.parquet(f"{run}/alerts").select(
-        "topic", "partition", "offset", "device_id", "speed_kmph", "payload")
+    latching = start_latch(decoded_stream(real_records(src)), run, limit)
+    _run(session, {"quarantine": quarantine_stream(src)}, run)
+    latching.awaitTermination()
+    start_to_topic(latched_alerts(session, run, stream=True), f"{run}/_checkpoints/instant_sink", "parquet",
+                   {"path": f"{run}/instant_sink"}, available_now=True).awaitTermination()
+    return latched_alerts(spark, run).select("topic", "partition", "offset", "device_id", "speed_kmph", "payload")
 
 
 def _average_stream(spark: SparkSession, data_dir: str, scope: str, job: str,
@@ -324,12 +327,14 @@ def dual_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         decoded = (session.readStream.schema(DECODED_SCHEMA).format("parquet")
                    .load(f"{run}/decoded").withWatermark("arrival_ts", watermark))
         plans = {"quarantine": decode.rejected(decoded.where(F.col("topic") != HEARTBEAT_TOPIC)),
-                 "instant_sink": instant_alerts_of_decoded(decoded).select("payload", "device_id"),
                  "average_sink": average_alerts_of_decoded(decoded, "fleet").select("payload", "device_id")}
         _run(session, {n: plans[n] for n in names}, run)
 
     stage_one()
-    stage_two(("quarantine", "instant_sink", "average_sink"))
+    latching = start_latch(session.readStream.schema(DECODED_SCHEMA).parquet(f"{run}/decoded"), run)
+    stage_two(("quarantine", "average_sink"))
+    latching.awaitTermination()
+    _run(session, {"instant_sink": latched_alerts(session, run, stream=True).select("payload", "device_id")}, run)
     end = _closing_time(spark, data_dir, watermark)
     if end is not None:
         write_heartbeat(session, f"{run}/heartbeat", end)

@@ -5,14 +5,14 @@ import os
 
 import pytest
 
-from fleetpulse.plans import readings_jobs, topic_jobs
+from fleetpulse.plans import corrections, readings_jobs, topic_jobs
 from tests.compare import SQL_DIR, diff, duck, rows_of_duck, rows_of_spark, same
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def _job(name):
-    for module in (readings_jobs, topic_jobs):
+    for module in (readings_jobs, topic_jobs, corrections):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
