@@ -26,8 +26,10 @@ END = "\0"
 #: Stands for a NUL character of a text; no valid text holds it.
 NUL = "\ud800"
 HIGHEST = "\U0010ffff"
-#: Characters indexed at once.
-INDEXED = 200_000
+#: Characters indexed at once, and edges over them that are held as Python numbers at once.
+INDEXED, EDGES = 200_000, 20_000
+#: Characters from the start of a word whose edges are relaxed for all words at once.
+TOGETHER = 40
 #: Bytes of encoded words and their parts that a worker remembers, and pairs of pieces.
 MEMORY, PAIRS = 256 << 20, 250_000
 #: Bytes that an entry takes besides its characters and ids.
@@ -63,17 +65,29 @@ class Pieces:
         self.lengths[list(self.ids.values())] = [len(p) for p in self.ids]
         halves = {p: self._last_merge(p) for p in self.ids if len(p) > 1}
         self.found = np.array(sorted(p for p in self.ids if len(p) == 1 or halves[p]))
+        self.found_until = np.char.ljust(self.found, self.longest, HIGHEST)
         self.found_ids = np.array([self.ids[p] for p in self.found.tolist()])
         self.sides = {self.ids[p]: (self._side(p, halves, 1), self._side(p, halves, 0))
                       for p in self.found.tolist()}
         self.beside: dict[int, bool] = {}
-        self.neighbours = {p[i:i + 2] for p in self.found.tolist() for i in range(len(p) - 1)}
-
-    def split(self, word: str) -> list[str]:
-        """Cut a word between characters that stand side by side in no piece."""
-        beside = self.neighbours
-        cuts = [i for i, pair in enumerate(map(str.__add__, word, word[1:]), 1) if pair not in beside]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+        self.judged, self.fitting = np.full(1 << 19, -1), np.zeros(1 << 19, bool)
+        pairs = {p[i:i + 2] for p in self.found.tolist() for i in range(len(p) - 1)}
+        self.neighbours = np.array(sorted((ord(a) << 32) + ord(b) for a, b in pairs) + [np.iinfo(np.int64).max])
+
+    def split(self, words: list[str]) -> list[list[str]]:
+        """Cut each word between characters that stand side by side in no piece."""
+        text = "".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        pairs = (codes[:-1] << 32) + codes[1:]
+        border = np.ones(len(text) + 1, bool)
+        border[1:-1] = self.neighbours[np.searchsorted(self.neighbours, pairs)] != pairs
+        ends = np.cumsum([0, *map(len, words)])
+        border[ends] = True
+        borders = np.flatnonzero(border)
+        at = borders.tolist()
+        parts = [text[a:b] for a, b in zip(at, at[1:])]
+        firsts = np.searchsorted(borders, ends).tolist()
+        return [parts[a:b] for a, b in zip(firsts, firsts[1:])]
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that are merged last when ``piece`` is encoded; None
@@ -105,6 +119,18 @@ class Pieces:
             (rank := self.rank.get(a + b)) is not None and rank < a_until and rank <= b_until
             for a, a_until in self.sides[left][0] for b, b_until in self.sides[right][1])
 
+    def fit_all(self, pairs: np.ndarray) -> np.ndarray:
+        """``fit`` of many pairs, most of which were judged before."""
+        slots = pairs * 40503 % len(self.judged)
+        fits, new = self.fitting[slots], self.judged[slots] != pairs
+        if new.any():
+            distinct, at = np.unique(pairs[new], return_inverse=True)
+            found = np.fromiter(map(self.fit, distinct.tolist()), bool, len(distinct))
+            fits[new] = found[at]
+            slots, first = np.unique(distinct * 40503 % len(self.judged), return_index=True)
+            self.judged[slots], self.fitting[slots] = distinct[first], found[first]
+        return fits
+
     def occurrences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where pieces occur in ``text``: start and id, sorted by start."""
         codes = np.frombuffer((text + END * self.longest).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -114,7 +140,7 @@ class Pieces:
         order = np.argsort(suffixes, kind="stable")
         suffixes = suffixes[order]
         first = np.searchsorted(suffixes, self.found)
-        after = np.searchsorted(suffixes, np.char.add(self.found, HIGHEST * self.longest), "right")
+        after = np.searchsorted(suffixes, self.found_until, "right")
         count = after - first
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         start, piece = order[at], np.repeat(self.found_ids, count)
@@ -131,25 +157,38 @@ class Pieces:
         other[start[size == 1]] = False
         other = np.flatnonzero(other)
         order = np.argsort(np.concatenate([start, other]), kind="stable")
-        end = np.concatenate([start + size, other + 1])[order].tolist()
-        piece = np.concatenate([piece, np.full(len(other), -1)])[order].tolist()
-        start = np.concatenate([start, other])[order].tolist()
-        last: list[int | None] = [None] * (len(text) + 1)  # the piece that ends the prefix so far
-        last[0], n, beside = -1, len(self.bytes_of), self.beside
-        for a, b, right in zip(start, end, piece):
-            if last[b] is None:
-                left = last[a]
-                if left >= 0 <= right:
-                    pair = left * n + right
-                    fits = beside.get(pair)
-                    if fits is None:
-                        fits = beside[pair] = self.fit(pair)
-                    if not fits:
-                        continue
-                last[b] = right
+        end = np.concatenate([start + size, other + 1])[order]
+        piece = np.concatenate([piece, np.full(len(other), -1)])[order]
+        start = np.concatenate([start, other])[order]
+        # The piece that ends the prefix so far; -1 for other characters, -2 if not known yet.
+        last, n = np.full(len(text) + 1, -2), len(self.bytes_of)
+        last[0] = -1
+        borders = np.cumsum([0, *(len(w) + 1 for w in words)])
+        depth = np.minimum(start - borders[np.searchsorted(borders, start, "right") - 1], TOGETHER).astype(np.uint8)
+        by_depth = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth, minlength=TOGETHER + 1))[:-1])
+        for edges in by_depth[:TOGETHER]:
+            edges = edges[last[end[edges]] == -2]
+            left, right = last[start[edges]], piece[edges]
+            fits = (left < 0) | (right < 0)
+            fits[~fits] = self.fit_all((left * n + right)[~fits])
+            last[end[edges[fits]]] = right[fits]
+        last, rest, beside, known = last.tolist(), by_depth[TOGETHER], self.beside, self.beside.get
+        for first in range(0, len(rest), EDGES):
+            some = rest[first:first + EDGES]
+            for a, b, right in zip(start[some].tolist(), end[some].tolist(), piece[some].tolist()):
+                if last[b] == -2:
+                    left = last[a]
+                    if left >= 0 <= right:
+                        pair = left * n + right
+                        fits = known(pair)
+                        if fits is None:
+                            fits = beside[pair] = self.fit(pair)
+                        if not fits:
+                            continue
+                    last[b] = right
         if len(beside) > PAIRS:
             beside.clear()
-        lengths, at, ids, out = self.lengths.tolist(), len(text) - 1, [], []
+        lengths, at, ids, firsts = self.lengths.tolist(), len(text) - 1, [], [0]  # from the last id to the first
         while at > 0:
             right = last[at]
             if right >= 0:
@@ -158,12 +197,13 @@ class Pieces:
                 continue
             at -= 1
             if text[at] == END:
-                out.append(np.array(ids[::-1], np.int32).tobytes())
-                ids = []
+                firsts.append(len(ids))
             else:
                 c = text[at].replace(NUL, END)
                 ids.extend(self.byte_ids[b] for b in reversed(c.encode()))
-        return out[::-1]
+        raw = np.array(ids[::-1], np.int32).tobytes()
+        bounds = [4 * (len(ids) - first) for first in reversed(firsts)]
+        return [raw[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 class Memory(dict):
@@ -194,7 +234,8 @@ class Encoder:
         split = [self.pieces.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self.known.tidy()
         self.parts.tidy()
-        cut = {word: self.pieces.split(word) for word in set().union(*split).difference(self.known)}
+        words = list(set().union(*split).difference(self.known))
+        cut = dict(zip(words, self.pieces.split(words))) if words else {}
         new = sorted(set().union(*cut.values()).difference(self.parts))
         first = size = 0
         for i, part in enumerate(new, 1):

@@ -127,6 +127,17 @@ def test_token_ids_equal_the_library_and_decode(spark):
     assert {r.doc_id: r.text for r in decoded.collect()} == dict(enumerate(texts))
 
 
+def test_token_ids_of_long_words_equal_the_library():
+    import sentencepiece
+
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["the", "ing", "er", "aa", "on", "s", "é", "😀"], [9, 9, 9, 9, 9, 9, 1, 1], k=k))
+             for k in range(0, 400, 7)]
+    ids = sentencepiece_codec.Encoder(sentencepiece_codec.Pieces(piece_model())).encode(texts)
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    assert [np.frombuffer(i, np.int32).tolist() for i in ids] == library.encode(texts)
+
+
 def test_piece_counts_equal_the_library(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
